@@ -175,4 +175,4 @@ def uniform_hash(*cols: Column | str, seed: int = 0) -> Column:
     so a sample drawn with it is reproducible.
     """
     h = F.xxhash64(F.lit(seed), *[col_of(c) for c in cols])
-    return F.bitwise_and(h, F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
+    return h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rawtally.plans import history, incidents, listings, quality, sequences, text, weather
+from rawtally.plans import estimates, history, incidents, listings, merge, models, quality, sequences, text, weather
 from rawtally.session import work_dir
 from rawtally.sources import (
     read_incidents_csv,
@@ -227,6 +227,40 @@ def incident_duplicate_clusters(spark, tables_dir):
     return history.incident_duplicate_clusters(incident_table(spark, tables_dir))
 
 
+def incident_incremental_merge(spark, tables_dir, store: str | None = None):
+    """Merge the landed incident files day by day into a store (a fresh one
+    under the checkpoint folder unless given) and return the current table."""
+    store = store or work_dir(spark, "incident-store")
+    return merge.incident_incremental_merge(spark, incident_table(spark, tables_dir), store)
+
+
+# --- estimates, samples and models -------------------------------------------------
+
+
+def approx_distinct_incidents_by_state(spark, tables_dir):
+    return estimates.approx_distinct_incidents_by_state(incident_table(spark, tables_dir))
+
+
+def approx_age_quantiles_by_state(spark, tables_dir):
+    return estimates.approx_age_quantiles_by_state(incident_table(spark, tables_dir))
+
+
+def stratified_incident_sample(spark, tables_dir, fraction: float = 0.01, seed: int = 7):
+    return estimates.stratified_incident_sample(incident_table(spark, tables_dir), fraction, seed)
+
+
+def fatal_incident_classifier(spark, tables_dir):
+    return models.fatal_incident_classifier(incident_table(spark, tables_dir))
+
+
+def listing_price_regressor(spark, tables_dir):
+    return models.listing_price_regressor(listing_table(spark, tables_dir))
+
+
+def weapon_type_imputation(spark, tables_dir):
+    return models.weapon_type_imputation(incident_table(spark, tables_dir))
+
+
 # --- text and sequences ----------------------------------------------------------
 
 
