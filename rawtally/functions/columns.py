@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters U+0000 to U+0020, the set that a classic `String.trim()` strips.
-_EDGE_CONTROL = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+_EDGE_CONTROL = "".join(chr(c) for c in range(0x21))
 
 # A signed decimal integer, the only form a 32- or 64-bit id may take.
 _INTEGER = r"\A[+-]?[0-9]+\z"
@@ -29,8 +29,12 @@ def col_of(c: Column | str) -> Column:
 
 
 def jtrim(c: Column | str) -> Column:
-    """Strip leading and trailing characters U+0000..U+0020 (tabs included)."""
-    return F.regexp_replace(col_of(c), _EDGE_CONTROL, "")
+    """Strip leading and trailing characters U+0000..U+0020 (tabs included).
+
+    Spark's trim with an explicit character set does this without a
+    regular expression.
+    """
+    return F.trim(col_of(c), F.lit(_EDGE_CONTROL))
 
 
 def unquote(c: Column | str) -> Column:
