@@ -1,9 +1,9 @@
 """Incident analyses over landed incident lines.
 
 Every function takes landing rows (`path, offset, line, ingested_at`) and
-returns a DataFrame.  Each analysis applies its own acceptance rule, because
-the original jobs each accept different lines; sharing one "clean" step
-would change their answers.  Unless a function says otherwise it uses the
+returns a DataFrame.  Each analysis applies its own acceptance rule (minimum
+field count, id check, kill-count check, junk filter), so one shared
+"clean" step would change their answers.  Unless a function says otherwise it uses the
 raw dialect (split on every comma) with header lines skipped.
 """
 
@@ -160,7 +160,7 @@ def participant_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-# --- the original batch analyses --------------------------------------------
+# --- per-state and per-weapon analyses ----------------------------------------
 
 
 def incident_count_by_state(lines: DataFrame, dialect: str = "raw") -> DataFrame:

@@ -1,7 +1,7 @@
 """Incident records: header detection and the two parsing dialects.
 
-The raw dialect splits on every comma, as the original batch jobs do, so a
-quoted comma shifts every later field.  The csv dialect honours quotes and
+The raw dialect splits on every comma, quotes or not, so a quoted comma
+shifts every later field; the report jobs read incidents this way.  The csv dialect honours quotes and
 drops lines with an odd number of quotes (fragments of a record that a line
 break cut apart).
 """

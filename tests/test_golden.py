@@ -1,4 +1,4 @@
-"""Small hand-checked cases for every original analysis.
+"""Small hand-checked cases for the core analyses.
 
 The input lines are made up for the tests; each case pins one rule
 (rejected ids, empty keys, quotes, repeated weapons, lone hyphens, ...).
