@@ -39,7 +39,7 @@ def jtrim(c: Column | str) -> Column:
 
 def unquote(c: Column | str) -> Column:
     """Remove every double quote, then trim."""
-    return jtrim(F.translate(col_of(c), '"', ""))
+    return jtrim(F.replace(col_of(c), F.lit('"'), F.lit("")))
 
 
 def is_int32(c: Column | str) -> Column:
@@ -91,12 +91,18 @@ def trimmed_fields(line: Column | str) -> Column:
 
     This is the classic `split(",")` that discards trailing empty fields.
     """
-    return F.split(F.regexp_replace(col_of(line), r",+\z", ""), ",", -1)
+    return F.split(F.rtrim(col_of(line), F.lit(",")), ",", -1)
+
+
+def count_ascii(text: Column | str, ch: str) -> Column:
+    """Occurrences of a one-byte character, from byte lengths (no regex, no
+    per-character lookup table)."""
+    text = col_of(text)
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(ch), F.lit("")))
 
 
 def quote_count(line: Column | str) -> Column:
-    line = col_of(line)
-    return F.length(line) - F.length(F.translate(line, '"', ""))
+    return count_ascii(line, '"')
 
 
 def has_even_quotes(line: Column | str) -> Column:
@@ -121,8 +127,9 @@ def csv_fields(line: Column | str) -> Column:
 
 def csv_field_count(line: Column | str) -> Column:
     """Number of quote-aware fields: commas outside quoted sections, plus one."""
-    outside = F.regexp_replace(col_of(line), r'"[^"]*"', "")
-    return (F.length(outside) - F.length(F.translate(outside, ",", "")) + 1).cast("int")
+    line = col_of(line)
+    outside = F.when(F.instr(line, '"') > 0, F.regexp_replace(line, r'"[^"]*"', "")).otherwise(line)
+    return (count_ascii(outside, ",") + 1).cast("int")
 
 
 def packed_values(c: Column | str) -> Column:

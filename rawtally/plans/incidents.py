@@ -22,6 +22,7 @@ from rawtally.functions import (
     trimmed_fields,
     unquote,
 )
+from rawtally.operators.once import compute_once
 from rawtally.operators.ranking import top_item_per_group, top_k_per_group, with_group_total
 from rawtally.sources.incidents import INCIDENT_POSITIONS as P
 from rawtally.sources.incidents import incident_lines, with_csv_fields, with_raw_fields
@@ -149,8 +150,7 @@ def participant_lines(lines: DataFrame) -> DataFrame:
     """
     t = F.col("t")
     return (
-        incident_lines(lines)
-        .withColumn("t", trimmed_fields("line"))
+        compute_once(incident_lines(lines), "t", trimmed_fields("line"))
         .where((F.size(t) >= 23) & (F.get(t, 3) != "") & (F.get(t, 22) != ""))
         .select(
             jtrim(F.get(t, P["state"])).alias("state"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rawtally.functions import csv_field_count, csv_fields, has_even_quotes, jtrim, raw_fields
+from rawtally.operators.once import compute_once
 from rawtally.plans.incidents import reject_reason
 from rawtally.sources.incidents import INCIDENT_POSITIONS as P
 from rawtally.sources.incidents import is_incident_header, with_raw_fields
@@ -52,7 +53,7 @@ def incident_reject_summary_by_file(lines: DataFrame) -> DataFrame:
     reason = F.when(header, F.lit("header")).otherwise(
         F.coalesce(reject_reason(), F.lit("accepted"))
     )
-    tagged = lines.withColumn("f", raw_fields("line")).select("path", reason.alias("r"))
+    tagged = compute_once(lines, "f", raw_fields("line")).select("path", reason.alias("r"))
 
     def n(label: str):
         return F.count_if(F.col("r") == label).alias(f"n_{label}")
@@ -90,8 +91,7 @@ def field_shift_lines(lines: DataFrame) -> DataFrame:
     """Lines whose quoted commas make the raw split and csv parse disagree."""
     raw = F.col("f")
     return (
-        lines.where(~is_incident_header("line") & has_even_quotes("line"))
-        .withColumn("f", raw_fields("line"))
+        compute_once(lines.where(~is_incident_header("line") & has_even_quotes("line")), "f", raw_fields("line"))
         .withColumn("raw_fields", F.size(raw).cast("int"))
         .withColumn("csv_fields", csv_field_count("line"))
         .where(F.col("raw_fields") != F.col("csv_fields"))

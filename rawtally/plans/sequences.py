@@ -106,8 +106,12 @@ def entropy_per_record(lines: DataFrame) -> DataFrame:
 
 
 def _count_of(chars: str):
-    """Occurrences of any of `chars` in the line, without exploding it."""
-    return F.length("line") - F.length(F.regexp_replace("line", f"[{chars}]", ""))
+    """Occurrences of any of the one-byte `chars` in the line, from byte
+    lengths, without exploding the line."""
+    stripped = F.col("line")
+    for ch in chars:
+        stripped = F.replace(stripped, F.lit(ch), F.lit(""))
+    return F.octet_length("line") - F.octet_length(stripped)
 
 
 def base_composition_per_record(lines: DataFrame) -> DataFrame:

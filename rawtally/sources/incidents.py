@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rawtally.functions import csv_fields, has_even_quotes, raw_fields
+from rawtally.operators.once import compute_once
 
 # Zero-based positions of the incident fields the analyses read.
 INCIDENT_POSITIONS = {
@@ -54,14 +55,12 @@ def incident_lines(lines: DataFrame) -> DataFrame:
 
 def with_raw_fields(lines: DataFrame, name: str = "f") -> DataFrame:
     """Non-header lines with the comma-split field array added as `name`."""
-    return incident_lines(lines).withColumn(name, raw_fields("line"))
+    return compute_once(incident_lines(lines), name, raw_fields("line"))
 
 
 def with_csv_fields(lines: DataFrame, name: str = "f") -> DataFrame:
     """Non-header lines with an even number of quotes and their csv fields."""
-    return (
-        incident_lines(lines).where(has_even_quotes("line")).withColumn(name, csv_fields("line"))
-    )
+    return compute_once(incident_lines(lines).where(has_even_quotes("line")), name, csv_fields("line"))
 
 
 def _project(df: DataFrame, positions: dict[str, int], fields: tuple[str, ...]) -> DataFrame:

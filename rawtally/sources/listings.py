@@ -10,7 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rawtally.functions import csv_fields, has_even_quotes, jtrim, parses_decimal, to_decimal, to_int64
+from rawtally.functions import (
+    csv_fields,
+    has_even_quotes,
+    jtrim,
+    parses_decimal,
+    to_decimal,
+    to_int64,
+    trimmed_fields,
+)
+from rawtally.operators.once import compute_once
 from rawtally.sources.errors import apply_on_error
 
 LISTING_POSITIONS = {
@@ -39,7 +48,7 @@ def listing_status(lines: DataFrame) -> DataFrame:
         .otherwise(F.lit("ok"))
     )
     return (
-        lines.withColumn("f", F.split(F.regexp_replace("line", r",+\z", ""), ",", -1))
+        compute_once(lines, "f", trimmed_fields("line"))
         .withColumn("status", status)
         .select(
             "path",
@@ -67,7 +76,7 @@ def read_listings(lines: DataFrame, on_error: str = "fail") -> DataFrame:
 
 def clean_price(text):
     """A price text with '$' and ',' removed and white space trimmed, as a double."""
-    return to_decimal(jtrim(F.translate(text, "$,", "")))
+    return to_decimal(jtrim(F.replace(F.replace(text, F.lit("$"), F.lit("")), F.lit(","), F.lit(""))))
 
 
 def listing_records(lines: DataFrame) -> DataFrame:
@@ -81,8 +90,7 @@ def listing_records(lines: DataFrame) -> DataFrame:
         return jtrim(F.get(f, LISTING_POSITIONS[name]))
 
     return (
-        lines.where(has_even_quotes("line"))
-        .withColumn("f", csv_fields("line"))
+        compute_once(lines.where(has_even_quotes("line")), "f", csv_fields("line"))
         .withColumn("listing_id", to_int64(jtrim(F.get(f, 0))))
         .where(F.col("listing_id").isNotNull())
         .select(

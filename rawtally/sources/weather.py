@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rawtally.functions import parses_decimal, to_decimal, trimmed_fields
+from rawtally.operators.once import compute_once
 from rawtally.sources.errors import apply_on_error
 
 WEATHER_POSITIONS = {"month": 2, "temp": 8, "wind": 10}
@@ -29,9 +30,9 @@ def weather_status(lines: DataFrame, positions: dict[str, int] | None = None) ->
         .when(~parses_decimal(wind_raw), F.lit("bad_wind"))
         .otherwise(F.lit("ok"))
     )
-    ok = status == "ok"
+    ok = F.col("status") == "ok"
     return (
-        lines.withColumn("f", trimmed_fields("line"))
+        compute_once(lines, "f", trimmed_fields("line"))
         .withColumn("status", status)
         .select(
             "path",
@@ -70,8 +71,8 @@ def weather_temperatures(lines: DataFrame, on_error: str = "fail", temp_position
         .otherwise(F.lit("ok"))
     )
     parsed = (
-        lines.withColumn("f", trimmed_fields("line"))
+        compute_once(lines, "f", trimmed_fields("line"))
         .withColumn("status", status)
-        .select("path", "offset", "line", F.when(status == "ok", to_decimal(temp_raw)).alias("temp"), "status")
+        .select("path", "offset", "line", F.when(F.col("status") == "ok", to_decimal(temp_raw)).alias("temp"), "status")
     )
     return apply_on_error(parsed, on_error, "weather line")
