@@ -20,6 +20,18 @@ from pyspark.sql import functions as F
 from rawtally.session import ensure_checkpoint_dir
 
 
+def _cut_lineage(df: DataFrame) -> DataFrame:
+    """Write `df` to the reliable checkpoint folder, computing it only once.
+
+    A reliable checkpoint recomputes its input to write it unless the input
+    is persisted; the cached copy is dropped once the files exist.
+    """
+    df = df.persist()
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
+
+
 def connected_components(
     nodes: DataFrame,
     node_id: Column,
@@ -42,9 +54,10 @@ def connected_components(
                 lambda e: e["key"].isNotNull(),
             )
         ).alias("link"),
-    ).checkpoint()
+    )
+    edges = _cut_lineage(edges)
 
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    labels = _cut_lineage(edges.select("node").distinct().withColumn("label", F.col("node")))
     for round_no in range(1, max_rounds + 1):
         key_label = edges.join(labels, "node").groupBy("link").agg(F.min("label").alias("key_label"))
         proposed = edges.join(key_label, "link").groupBy("node").agg(F.min("key_label").alias("proposed"))
@@ -54,7 +67,7 @@ def connected_components(
             F.coalesce(F.col("proposed") < F.col("label"), F.lit(False)).alias("_moved"),
         )
         if round_no % checkpoint_every == 0:
-            updated = updated.checkpoint()
+            updated = _cut_lineage(updated)
         else:
             updated = updated.cache()
         moved = updated.where(F.col("_moved")).limit(1).count()
