@@ -203,6 +203,7 @@ __all__ = [
     "city_spelling_clusters",
     "field_count_profile",
     "field_shift_lines",
+    "incident_deliveries_by_day",
     "incident_lines_distinct",
     "incident_reject_summary_by_file",
     "incident_rejects",
@@ -210,3 +211,45 @@ __all__ = [
     "state_name_variants",
     "weather_rejects",
 ]
+
+
+def incident_deliveries_by_day(lines: DataFrame, max_lateness_days: int = 30) -> DataFrame:
+    """Delivery volume per arrival day, to watch re-sends and late records.
+
+    Per calendar day of `ingested_at` (NULL for unstamped files): files,
+    non-header lines, lines the incident count accepts, distinct accepted
+    ids, and accepted lines whose valid incident date lies more than
+    `max_lateness_days` before arrival.  One pass, one aggregation; the
+    distinct ids are counted per (day, id) first so that a hot day never
+    gathers its ids in one place.
+    """
+    from rawtally.functions import is_int32, to_int32
+    from rawtally.plans.incidents import valid_date
+
+    f = F.col("f")
+    day = F.to_date("ingested_at")
+    accepted = (F.size(f) >= 3) & is_int32(jtrim(F.get(f, P["incident_id"])))
+    late = accepted & (F.datediff(day, valid_date(jtrim(F.get(f, P["date"])))) > max_lateness_days)
+    rows = with_raw_fields(lines).select(
+        day.alias("arrival_day"),
+        "path",
+        accepted.alias("accepted"),
+        F.coalesce(late, F.lit(False)).alias("late"),
+        F.when(accepted, to_int32(jtrim(F.get(f, P["incident_id"])))).alias("id"),
+    )
+    per_id = rows.groupBy("arrival_day", "id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if("accepted").alias("n_accepted"),
+        F.count_if("late").alias("n_late"),
+    )
+    files = rows.groupBy(F.col("arrival_day").alias("_day")).agg(F.count_distinct("path").alias("n_files"))
+    days = per_id.groupBy("arrival_day").agg(
+        F.sum("n_lines").alias("n_lines"),
+        F.sum("n_accepted").alias("n_accepted"),
+        F.count("id").alias("n_distinct_ids"),
+        F.sum("n_late").alias("n_late_lines"),
+    )
+    # Unstamped files share a NULL day, so the days are matched null-safely.
+    return days.join(files, days["arrival_day"].eqNullSafe(files["_day"]), "left").select(
+        "arrival_day", "n_files", "n_lines", "n_accepted", "n_distinct_ids", "n_late_lines"
+    )

@@ -212,6 +212,10 @@ def city_spelling_clusters(spark, tables_dir):
     return quality.city_spelling_clusters(incident_table(spark, tables_dir))
 
 
+def incident_deliveries_by_day(spark, tables_dir):
+    return quality.incident_deliveries_by_day(incident_table(spark, tables_dir))
+
+
 def incident_lines_distinct(spark, tables_dir):
     return quality.incident_lines_distinct(incident_table(spark, tables_dir))
 
