@@ -3,6 +3,7 @@ packed-list values, gender labels, word and code-point tokenisation."""
 
 from rawtally.functions.columns import (
     WORD_PATTERN,
+    casefold,
     code_points,
     count_ascii,
     csv_field_count,
@@ -27,6 +28,7 @@ from rawtally.functions.columns import (
 
 __all__ = [
     "WORD_PATTERN",
+    "casefold",
     "code_points",
     "count_ascii",
     "csv_field_count",

@@ -167,6 +167,18 @@ def gender_labels(c: Column | str) -> Column:
 WORD_PATTERN = r"[A-Za-z-]+"
 
 
+def casefold(c: Column | str) -> Column:
+    """Caseless form for comparisons: full upper-casing, then lower-casing.
+
+    Going through upper case first applies the full case mappings, so
+    'Straße', 'STRASSE' and 'strasse' all give 'strasse'.  The empty
+    concatenation keeps the optimizer from folding lower(upper(x)) into
+    lower(x), and a final sigma folds to the plain sigma.
+    """
+    upper = F.concat(F.upper(col_of(c)), F.lit(""))
+    return F.replace(F.lower(upper), F.lit("ς"), F.lit("σ"))
+
+
 def words(line: Column | str) -> Column:
     return F.regexp_extract_all(F.upper(col_of(line)), F.lit(WORD_PATTERN), 0)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rawtally.functions import jtrim, to_int64
+from rawtally.functions import casefold, jtrim, to_int64
 from rawtally.operators.components import connected_components
 from rawtally.operators.latest import latest_per_key, newest_first_order
 from rawtally.sources.incidents import INCIDENT_POSITIONS as P
@@ -69,7 +69,7 @@ def incident_duplicate_clusters(lines: DataFrame) -> DataFrame:
         F.when(
             t("address") != "",
             F.to_json(
-                F.array(t("date"), F.lower(t("state")), t("city_or_county"), t("address"))
+                F.array(t("date"), casefold(t("state")), t("city_or_county"), t("address"))
             ),
         ).alias("_place_key"),
     )

@@ -79,6 +79,13 @@ def test_parses_decimal(spark, value, expected):
     assert one(spark, parses_decimal, value) is expected
 
 
+def test_casefold(spark):
+    from rawtally.functions import casefold
+
+    for value in ("Straße", "STRASSE", "strasse", "ΣΊΣΥΦΟΣ"):
+        assert one(spark, casefold, value) == value.casefold()
+
+
 def test_words_and_code_points(spark):
     assert one(spark, words, "It's a Straße -- x-ray 2nd") == ["IT", "S", "A", "STRASSE", "--", "X-RAY", "ND"]
     assert one(spark, code_points, "a😀\tb") == ["a", "😀", "\t", "b"]

@@ -102,9 +102,10 @@ def test_duplicate_clusters_match_union_find(spark, sf001):
     f = F.col("f")
     keys = with_csv_fields(lines).where(F.size(f) >= 27).select(
         "path", "offset", jtrim(F.get(f, 0)).alias("id"),
-        jtrim(F.get(f, 1)).alias("d"), F.lower(jtrim(F.get(f, 2))).alias("s"),
+        jtrim(F.get(f, 1)).alias("d"), jtrim(F.get(f, 2)).alias("s"),
         jtrim(F.get(f, 3)).alias("c"), jtrim(F.get(f, 4)).alias("a"),
     ).toPandas()
+    keys["s"] = keys["s"].map(str.casefold)
     nodes = list(zip(keys["path"], keys["offset"]))
     pairs = []
     for _, grp in keys[keys["id"] != ""].groupby("id"):
