@@ -32,6 +32,16 @@ def batch_key(ingested_at: str = "ingested_at"):
     return F.coalesce(F.date_format(F.col(ingested_at), "yyyy-MM-dd"), F.lit(BACKFILL))
 
 
+def batch_filter(key: str, ingested_at: str = "ingested_at"):
+    """Rows of one batch, as a predicate the Parquet scan can use to skip
+    row groups: a half-open range of one day, or NULL for the backfill."""
+    ts = F.col(ingested_at)
+    if key == BACKFILL:
+        return ts.isNull()
+    start = F.to_timestamp_ntz(F.lit(key))
+    return (ts >= start) & (ts < start + F.expr("INTERVAL 1 DAY"))
+
+
 def committed_batches(spark: SparkSession, store: str) -> DataFrame | None:
     path = f"{store}/commits"
     try:
@@ -56,7 +66,7 @@ def pending_batches(spark: SparkSession, lines: DataFrame, store: str) -> list[s
 
 def merge_batch(spark: SparkSession, lines: DataFrame, store: str, key: str) -> None:
     """Write one batch's newest versions, then its commit record."""
-    batch_lines = lines.where(batch_key() == key)
+    batch_lines = lines.where(batch_filter(key))
     versions = latest_versions(incident_records(batch_lines))
     versions.write.mode("overwrite").parquet(f"{store}/versions/batch={key}")
     files = batch_lines.groupBy().agg(

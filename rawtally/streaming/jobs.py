@@ -9,7 +9,7 @@ analysis on the streaming DataFrame, so both paths apply the same rules.
 Progress and aggregation state live in the checkpoint folder, so a stopped
 job restarted with the same folder continues where it stopped: every file
 is counted once.  `trigger="available"` processes what has landed and
-stops; `trigger="continuous"` keeps running with a processing-time trigger.
+stops; `trigger="interval"` keeps running, starting a micro-batch every interval.
 """
 
 from __future__ import annotations
@@ -48,10 +48,10 @@ def _start(writer, checkpoint: str, trigger: str, interval: str = "30 seconds")
     writer = writer.option("checkpointLocation", checkpoint)
     if trigger == "available":
         writer = writer.trigger(availableNow=True)
-    elif trigger == "continuous":
+    elif trigger == "interval":
         writer = writer.trigger(processingTime=interval)
     else:
-        raise ValueError("trigger must be 'available' or 'continuous'")
+        raise ValueError("trigger must be 'available' or 'interval'")
     return writer.start()
 
 
