@@ -10,9 +10,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rawtally.functions import csv_field_count, csv_fields, has_even_quotes, jtrim, raw_fields
+from rawtally.functions import (
+    csv_field_count,
+    csv_fields,
+    has_even_quotes,
+    is_int32,
+    jtrim,
+    raw_fields,
+    to_int32,
+)
 from rawtally.operators.once import compute_once
-from rawtally.plans.incidents import reject_reason
+from rawtally.plans.incidents import reject_reason, valid_date
 from rawtally.sources.incidents import INCIDENT_POSITIONS as P
 from rawtally.sources.incidents import is_incident_header, with_raw_fields
 from rawtally.sources.listings import listing_status
@@ -223,9 +231,6 @@ def incident_deliveries_by_day(lines: DataFrame, max_lateness_days: int = 30) ->
     distinct ids are counted per (day, id) first so that a hot day never
     gathers its ids in one place.
     """
-    from rawtally.functions import is_int32, to_int32
-    from rawtally.plans.incidents import valid_date
-
     f = F.col("f")
     day = F.to_date("ingested_at")
     accepted = (F.size(f) >= 3) & is_int32(jtrim(F.get(f, P["incident_id"])))
