@@ -13,18 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rawtally.plans import estimates, history, incidents, listings, merge, models, quality, sequences, text, weather
 from rawtally.session import work_dir
-from rawtally.sources import (
-    read_incidents_csv,
-    read_incidents_raw,
-    read_landing_table,
-    read_listings,
-    read_report_files,
-    read_sequences,
-    read_symbol_counts,
-    read_weapon_counts,
-    read_weather,
-    write_report,
-)
+from rawtally import sources
+from rawtally.sources import read_landing_table, read_report_files, read_symbol_counts, read_weapon_counts, write_report
 
 
 def incident_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,12 +136,12 @@ def state_incident_summary(spark, tables_dir):
     return incidents.state_incident_summary(incident_table(spark, tables_dir))
 
 
-def read_incidents_raw_table(spark, tables_dir):
-    return read_incidents_raw(incident_table(spark, tables_dir))
+def read_incidents_raw(spark, tables_dir):
+    return sources.read_incidents_raw(incident_table(spark, tables_dir))
 
 
-def read_incidents_csv_table(spark, tables_dir):
-    return read_incidents_csv(incident_table(spark, tables_dir))
+def read_incidents_csv(spark, tables_dir):
+    return sources.read_incidents_csv(incident_table(spark, tables_dir))
 
 
 def top_weapon_from_saved_counts(spark, tables_dir):
@@ -296,8 +286,8 @@ def approx_top_words(spark, tables_dir):
     return text.approx_top_words(prose_table(spark, tables_dir))
 
 
-def read_sequences_table(spark, tables_dir):
-    return read_sequences(sequence_table(spark, tables_dir))
+def read_sequences(spark, tables_dir):
+    return sources.read_sequences(sequence_table(spark, tables_dir))
 
 
 def symbol_count(spark, tables_dir):
@@ -331,8 +321,8 @@ def base_composition_per_record(spark, tables_dir):
 # --- weather and listings --------------------------------------------------------
 
 
-def read_weather_table(spark, tables_dir):
-    return read_weather(weather_table(spark, tables_dir), on_error="mark")
+def read_weather(spark, tables_dir):
+    return sources.read_weather(weather_table(spark, tables_dir), on_error="mark")
 
 
 def avg_temperature(spark, tables_dir):
@@ -351,8 +341,8 @@ def approx_temperature_quantiles_by_month(spark, tables_dir):
     return weather.approx_temperature_quantiles_by_month(weather_table(spark, tables_dir))
 
 
-def read_listings_table(spark, tables_dir):
-    return read_listings(listing_table(spark, tables_dir), on_error="mark")
+def read_listings(spark, tables_dir):
+    return sources.read_listings(listing_table(spark, tables_dir), on_error="mark")
 
 
 def avg_price_by_state(spark, tables_dir):
