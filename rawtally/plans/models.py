@@ -62,9 +62,13 @@ def incident_features(lines: DataFrame) -> DataFrame:
     )
 
 
-def fatal_incident_classifier(lines: DataFrame, num_features: int = 1 << 16) -> DataFrame:
+def fatal_incident_classifier(lines: DataFrame, num_features: int = 1 << 12) -> DataFrame:
     """Train a logistic model on lines whose id is not divisible by 5 and
-    score the held-out lines with the probability of at least one death."""
+    score the held-out lines with the probability of at least one death.
+
+    The tokens come from small vocabularies (weapon types, states, months,
+    age bands), so a few thousand hashed features keep collisions rare.
+    """
     examples = incident_features(lines)
     train = examples.where(~_holdout("incident_id"))
     test = examples.where(_holdout("incident_id"))
