@@ -17,7 +17,7 @@ def _python_rows(lines):
     out = {}
     for r in lines:
         line = r["line"]
-        if line.startswith("incident_id") or line.startswith("﻿incident_id") or line.count('"') % 2:
+        if line.startswith("incident_id") or line.startswith("\ufeffincident_id") or line.count('"') % 2:
             continue
         fields = next(csv.reader([line])) if line else [""]
         out[(r["path"], r["offset"])] = fields

@@ -85,7 +85,7 @@ def test_saved_weapon_counts_skip_malformed_lines(spark):
 def test_raw_and_csv_dialects(spark):
     lines = landing(spark, [
         "incident_id,date,state",
-        "﻿incident_id,date,state",
+        "\ufeffincident_id,date,state",
         '7,2024-01-01,"Bay, North",x',
         '8,2024-01-02,"unterminated',
         "9,2024-01-03,Iowa",
