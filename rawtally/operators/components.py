@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from rawtally.session import ensure_checkpoint_dir
 
 
-def _cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame) -> DataFrame:
     """Write `df` to the reliable checkpoint folder, computing it only once.
 
     A reliable checkpoint recomputes its input to write it unless the input
@@ -44,8 +44,7 @@ def connected_components(
     `node_id` must be orderable and unique per node (a struct works).
     Returns `node, label` where both are values of `node_id`.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(nodes.sparkSession)
     edges = nodes.select(
         node_id.alias("node"),
         F.explode(
@@ -55,9 +54,9 @@ def connected_components(
             )
         ).alias("link"),
     )
-    edges = _cut_lineage(edges)
+    edges = cut_lineage(edges)
 
-    labels = _cut_lineage(edges.select("node").distinct().withColumn("label", F.col("node")))
+    labels = cut_lineage(edges.select("node").distinct().withColumn("label", F.col("node")))
     for round_no in range(1, max_rounds + 1):
         key_label = edges.join(labels, "node").groupBy("link").agg(F.min("label").alias("key_label"))
         proposed = edges.join(key_label, "link").groupBy("node").agg(F.min("key_label").alias("proposed"))
@@ -67,7 +66,7 @@ def connected_components(
             F.coalesce(F.col("proposed") < F.col("label"), F.lit(False)).alias("_moved"),
         )
         if round_no % checkpoint_every == 0:
-            updated = _cut_lineage(updated)
+            updated = cut_lineage(updated)
         else:
             updated = updated.cache()
         moved = updated.where(F.col("_moved")).limit(1).count()
