@@ -6,7 +6,7 @@ newest version of each incident id seen in that batch, written to its own
 folder, followed by a commit record naming the batch and its files:
 
     <store>/versions/batch=<key>/   newest version per id within the batch
-    <store>/commits/batch=<key>/    one row: batch key, files, row count
+    <store>/commits/batch=<key>/    one row per merged file, with its line count
 
 A batch only writes its own rows, never the whole table.  Writing a batch
 replaces its folders, so re-running a finished batch, or restarting after a
@@ -60,7 +60,7 @@ def pending_batches(spark: SparkSession, lines: DataFrame, store: str) -> list[s
     keys = lines.select(batch_key().alias("batch")).distinct()
     done = committed_batches(spark, store)
     if done is not None:
-        keys = keys.join(done.select("batch"), "batch", "left_anti")
+        keys = keys.join(done.select("batch").distinct(), "batch", "left_anti")
     return sorted(r["batch"] for r in keys.collect())
 
 
@@ -69,9 +69,7 @@ def merge_batch(spark: SparkSession, lines: DataFrame, store: str, key: str) ->
     batch_lines = lines.where(batch_filter(key))
     versions = latest_versions(incident_records(batch_lines))
     versions.write.mode("overwrite").parquet(f"{store}/versions/batch={key}")
-    files = batch_lines.groupBy().agg(
-        F.sort_array(F.collect_set("path")).alias("files"), F.count(F.lit(1)).alias("n_lines")
-    )
+    files = batch_lines.groupBy("path").agg(F.count(F.lit(1)).alias("n_lines"))
     files.withColumn("merged_at", F.current_timestamp()).write.mode("overwrite").parquet(
         f"{store}/commits/batch={key}"
     )
@@ -82,7 +80,7 @@ def current_table(spark: SparkSession, store: str) -> DataFrame:
     done = committed_batches(spark, store)
     if done is None:
         return latest_versions(incident_records(spark.createDataFrame([], "path string, offset bigint, line string, ingested_at timestamp_ntz")))
-    versions = spark.read.parquet(f"{store}/versions").join(done.select("batch"), "batch", "left_semi")
+    versions = spark.read.parquet(f"{store}/versions").join(done.select("batch").distinct(), "batch", "left_semi")
     order = newest_first_order()
     payload = F.struct(*[F.col(c) for c in (*VERSION_FIELDS, "path", "offset", "ingested_at")])
     merged = versions.groupBy("incident_id").agg(
