@@ -146,16 +146,31 @@ def stream_daily_fatalities_with_lateness(
 _FIRST_SCHEMA = "incident_id long, path string, offset long, ingested_at timestamp_ntz"
 
 
+_ARRIVAL_ORDER = ["ingested_at", "path", "offset"]
+
+
+def _earliest(frame: pd.DataFrame) -> pd.DataFrame:
+    ordered = frame.sort_values(_ARRIVAL_ORDER, na_position="first", kind="mergesort")
+    return ordered.head(1)[["incident_id", "path", "offset", "ingested_at"]]
+
+
 def _first_arrival(key, batches, state):
-    """Emit the earliest record of an id the first time the id is seen."""
+    """Emit the earliest record of an id the first time the id is seen.
+
+    Only the running earliest row is kept while the id's rows stream in,
+    so a heavily repeated id never sits in memory all at once.
+    """
     if state.exists:
         for _ in batches:
             pass
         return
-    frame = pd.concat(list(batches), ignore_index=True)
-    frame = frame.sort_values(["ingested_at", "path", "offset"], na_position="first", kind="mergesort")
+    best = None
+    for frame in batches:
+        candidate = _earliest(frame)
+        best = candidate if best is None else _earliest(pd.concat([best, candidate], ignore_index=True))
     state.update((True,))
-    yield frame.head(1)[["incident_id", "path", "offset", "ingested_at"]]
+    if best is not None:
+        yield best
 
 
 def stream_incident_dedup(spark, landing, output, checkpoint, trigger="available", max_files=8):
