@@ -109,3 +109,27 @@ def test_read_sequences_tags_records_across_blocks(spark):
     marked = lines.select("path", "offset", "line", F.when(F.col("line").startswith(">"), F.col("line")).alias("h"))
     tiny_blocks = carry_forward(marked, "path", "offset", "h", "rec", block=7)
     assert rows_of(tiny_blocks, "offset", "rec") == rows_of(carry_forward(marked, "path", "offset", "h", "rec"), "offset", "rec")
+
+
+def test_text_offsets_exact_across_many_splits(spark):
+    folder = work_dir(spark, "text-splits")
+    os.makedirs(_local(folder))
+    # Made-up lines of varied length with multi-byte characters, so that
+    # split boundaries fall inside lines and inside characters.
+    lines = [("x" * (i % 37)) + "é" * (i % 5) + f",{i}" for i in range(400)]
+    with open(os.path.join(_local(folder), "big.txt"), "w", encoding="utf-8", newline="\n") as fh:
+        fh.write("\n".join(lines) + "\n")
+    key = "spark.sql.files.maxPartitionBytes"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "512")
+    try:
+        assert spark.read.text(folder).rdd.getNumPartitions() > 5
+        got = read_text_lines(spark, folder)
+        rows = sorted((r["offset"], r["line"]) for r in got.collect())
+    finally:
+        spark.conf.set(key, old)
+    expected, offset = [], 0
+    for line in lines:
+        expected.append((offset, line))
+        offset += len(line.encode("utf-8")) + 1
+    assert rows == expected
