@@ -65,3 +65,26 @@ def test_single_value_reports(spark, incident_folder):
     out = work_dir(spark, "cli-stolen")
     run_job(spark, _args(job="stolen_gun_incidents", input=incident_folder, output=out))
     assert [r["line"] for r in read_report_files(spark, out).collect()] == ["stolen\t2"]
+
+
+def test_module_entry_point_runs_a_job(spark, tmp_path):
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    src = tmp_path / "prose"
+    src.mkdir()
+    # Made-up prose for the test.
+    (src / "a.txt").write_text("The cat; the CAT's hat\n\nstraße -\n", encoding="utf-8")
+    out = tmp_path / "counts"
+    repo = Path(__file__).resolve().parents[1]
+    env = dict(os.environ, PYTHONPATH=str(repo))
+    done = subprocess.run(
+        [sys.executable, "-m", "rawtally", "word_count", str(src), str(out), "--num-files", "2"],
+        cwd=repo, env=env, capture_output=True, text=True, timeout=600,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    lines = sorted(
+        line for part in out.glob("part-*") for line in part.read_text(encoding="utf-8").splitlines()
+    )
+    assert lines == sorted(["THE\t2", "CAT\t2", "S\t1", "HAT\t1", "STRASSE\t1", "-\t1"])
