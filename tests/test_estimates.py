@@ -118,3 +118,13 @@ def test_listing_price_regressor_beats_mean(spark, sf001):
     rmse = math.sqrt(sum((math.log(r["predicted_price"]) - math.log(r["price"])) ** 2 for r in preds) / len(preds))
     base = math.sqrt(sum((train_mean - math.log(r["price"])) ** 2 for r in preds) / len(preds))
     assert rmse <= 0.95 * base
+
+
+def test_top_word_estimates_never_undercount_with_a_small_sketch(spark, sf001):
+    from rawtally.plans import text
+
+    lines = read_landing_table(spark, sf001, "prose_lines").repartition(8)
+    exact = dict(rows_of(text.word_count(lines)))
+    est = dict(rows_of(text.approx_top_words(lines, max_items_tracked=64)))
+    assert len(exact) > 64 * 10
+    assert all(est[w] >= exact[w] for w in est)
