@@ -52,17 +52,18 @@ def word_line_frequency(lines: DataFrame) -> DataFrame:
 
 
 def word_bigram_count(lines: DataFrame) -> DataFrame:
-    """Occurrences of each pair of adjacent words within a line."""
+    """Occurrences of each pair of adjacent words within a line.
+
+    A line's word array is zipped with itself shifted by one, which pairs
+    each word with the next inside generated code.
+    """
     w = F.col("_w")
-    pairs = F.expr(
-        "transform(slice(_w, 1, greatest(size(_w) - 1, 0)), (a, i) -> "
-        "named_struct('first', a, 'second', _w[i + 1]))"
-    )
+    n = F.size(w) - 1
     return (
         lines.select(words("line").alias("_w"))
         .where(F.size(w) >= 2)
-        .select(F.explode(pairs).alias("p"))
-        .groupBy(F.col("p.first").alias("first"), F.col("p.second").alias("second"))
+        .select(F.inline(F.arrays_zip(F.slice(w, 1, n).alias("first"), F.slice(w, 2, n).alias("second"))))
+        .groupBy("first", "second")
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
