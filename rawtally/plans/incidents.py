@@ -115,16 +115,13 @@ def age_lines(lines: DataFrame) -> DataFrame:
     unquoted gun list, not trimmed further).
     """
     ages = F.filter(packed_values(unquote(field(P["participant_age"]))), is_digits_int32)
-    return (
-        with_raw_fields(lines)
-        .where(F.size("f") >= 20)
-        .select(
-            "path",
-            "offset",
-            unquote(field(P["state"])).alias("state"),
-            F.transform(ages, lambda a: a.cast("int")).alias("ages"),
-            packed_values(unquote(field(P["gun_type"]))).alias("guns"),
-        )
+    wide = with_raw_fields(lines).where(F.size("f") >= 20)
+    return compute_once(wide, "ages", F.transform(ages, lambda a: a.cast("int"))).select(
+        "path",
+        "offset",
+        unquote(field(P["state"])).alias("state"),
+        "ages",
+        packed_values(unquote(field(P["gun_type"]))).alias("guns"),
     )
 
 
@@ -133,11 +130,13 @@ def gender_lines(lines: DataFrame) -> DataFrame:
 
     Adds `state` = trim(field 2) and `genders`, the distinct labels.
     """
+    with_set = compute_once(
+        with_raw_fields(lines).where(F.size("f") >= 23),
+        "genders",
+        F.array_distinct(gender_labels(jtrim(field(P["participant_gender"])))),
+    )
     return (
-        with_raw_fields(lines)
-        .where(F.size("f") >= 23)
-        .withColumn("genders", F.array_distinct(gender_labels(jtrim(field(P["participant_gender"])))))
-        .where(F.size("genders") > 0)
+        with_set.where(F.size("genders") > 0)
         .withColumn("state", jtrim(field(P["state"])))
     )
 
@@ -393,8 +392,7 @@ def weapon_pair_counts(lines: DataFrame) -> DataFrame:
         "b -> named_struct('weapon_a', a, 'weapon_b', b))))"
     )
     return (
-        weapon_lines(lines)
-        .select(F.array_sort(F.array_distinct("weapons")).alias("_set"))
+        compute_once(weapon_lines(lines).select("weapons"), "_set", F.array_sort(F.array_distinct("weapons")))
         .where(F.size("_set") >= 2)
         .select(F.explode(pairs).alias("p"))
         .groupBy(F.col("p.weapon_a").alias("weapon_a"), F.col("p.weapon_b").alias("weapon_b"))

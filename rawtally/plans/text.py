@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rawtally.functions import words
+from rawtally.operators.once import compute_once
 from rawtally.operators.ranking import top_k
 
 
@@ -60,7 +61,7 @@ def word_bigram_count(lines: DataFrame) -> DataFrame:
     w = F.col("_w")
     n = F.size(w) - 1
     return (
-        lines.select(words("line").alias("_w"))
+        compute_once(lines.select("line"), "_w", words("line"))
         .where(F.size(w) >= 2)
         .select(F.inline(F.arrays_zip(F.slice(w, 1, n).alias("first"), F.slice(w, 2, n).alias("second"))))
         .groupBy("first", "second")
