@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rawtally.llm import mixing, repeated_lines
+from rawtally.llm import language, mixing, quality, repeated_lines, toxicity
+from rawtally.llm.labels import fold, training_sample
+
+#: Most labelled documents that one classifier learns from.
+MOST_TRAINING_DOCS = 20_000
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,3 +32,34 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     plan = mixing.plan_mix(read_documents(spark, tables_dir))
     position = F.get("passes", F.lit(0))["position"]
     return plan.select("doc_id", "size", "source_size", "target", "taken", position.alias("position")).orderBy(F.col("position").asc_nulls_last(), "doc_id")
+
+
+def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learned from three quarters of the `lang` column."""
+    docs = read_documents(spark, tables_dir)
+    sample = training_sample(docs, docs.where(fold(4) != 2), "lang", MOST_TRAINING_DOCS // 4)
+    found = language.identify_language(docs, language.train(sample))
+    return found.select("doc_id", (fold(4) == 2).alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+def read_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir}/labels.parquet")
+
+
+def _judged(scores: DataFrame, held_out: Column) -> DataFrame:
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from three quarters of the labels."""
+    docs = read_documents(spark, tables_dir)
+    sample = training_sample(docs, read_labels(spark, tables_dir).where(fold(4) != 2), "toxic", MOST_TRAINING_DOCS)
+    return _judged(toxicity.score_toxicity(docs, toxicity.train(sample)), fold(4) == 2)
+
+
+def quality_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is a good one, learned from four fifths of the labels."""
+    docs = read_documents(spark, tables_dir)
+    sample = training_sample(docs, read_labels(spark, tables_dir).where(fold(5) != 0), "quality", MOST_TRAINING_DOCS)
+    scored = quality.with_quality(docs.select("doc_id", "text"), quality.train(sample))
+    return _judged(scored.withColumnRenamed("_quality", "score"), fold(5) == 0)

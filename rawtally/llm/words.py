@@ -139,3 +139,42 @@ def words_left(first: np.ndarray) -> np.ndarray:
     """For each word, how many words its text has from it on."""
     counts = np.diff(first)
     return np.repeat(first[1:], counts) - np.arange(first[-1])
+
+
+def sorted_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and how often each occurs."""
+    values = np.sort(values)
+    at = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1]))) if len(values) else np.zeros(0, np.int64)
+    return values[at], np.diff(np.append(at, len(values)))
+
+
+def is_repeated(values: np.ndarray) -> np.ndarray:
+    """Whether each 64-bit value occurs at least twice among `values`.
+
+    Sorting plain values is several times faster than sorting their
+    positions, so the few repeated ones are found first and looked up again
+    through a small table of their leading bits.
+    """
+    distinct, counts = sorted_runs(values)
+    again = distinct[counts > 1]
+    shift = np.uint64(44)
+    table = np.zeros(1 << 20, bool)
+    table[(again >> shift).astype(np.int64)] = True
+    found = table[(values >> shift).astype(np.int64)]
+    at = np.flatnonzero(found)
+    if len(at):
+        place = np.minimum(np.searchsorted(again, values[at]), len(again) - 1)
+        found[at] = again[place] == values[at]
+    return found
+
+
+def of_text(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Hashes that also tell texts apart: equal only for equal values of one text."""
+    return mix(hashes + np.repeat(np.arange(len(first) - 1, dtype=np.uint64), np.diff(first)) * np.uint64(0x9E3779B97F4A7C15))
+
+
+def sums_by_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of values[first[i]:first[i + 1]]; 0 where a text has none."""
+    total = np.zeros(len(values) + 1, np.float64 if values.dtype.kind == "f" else np.int64)
+    np.cumsum(values, out=total[1:])
+    return total[first[1:]] - total[first[:-1]]
