@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rawtally.llm import language, mixing, quality, repeated_lines, toxicity
+from rawtally.llm import language, leaks, mixing, quality, repeated_lines, toxicity
 from rawtally.llm.labels import fold, training_sample
 
 #: Most labelled documents that one classifier learns from.
@@ -63,3 +63,17 @@ def quality_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     sample = training_sample(docs, read_labels(spark, tables_dir).where(fold(5) != 0), "quality", MOST_TRAINING_DOCS)
     scored = quality.with_quality(docs.select("doc_id", "text"), quality.train(sample))
     return _judged(scored.withColumnRenamed("_quality", "score"), fold(5) == 0)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which benchmark items each document holds ten or more consecutive words of."""
+    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    found = leaks.without_leaks(read_documents(spark, tables_dir).select("doc_id", "text"), benchmark)
+    return found.select(
+        "doc_id",
+        F.col("_n_words").alias("n_words"),
+        F.col("_n_hit").alias("n_hit"),
+        F.size("_items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("_items", ","), 256).alias("items_sha256"),
+        (F.col("_n_hit") > 0).alias("contaminated"),
+    )
