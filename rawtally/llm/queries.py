@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rawtally.llm import language, leaks, mixing, quality, repeated_lines, toxicity
+from rawtally.llm import language, leaks, mixing, quality, repeated_lines, repeated_passages, toxicity
 from rawtally.llm.labels import fold, training_sample
 
 #: Most labelled documents that one classifier learns from.
@@ -77,3 +77,14 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("_items", ","), 256).alias("items_sha256"),
         (F.col("_n_hit") > 0).alias("contaminated"),
     )
+
+
+def passage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without passages of 20 or more words that occur earlier in the corpus."""
+    docs = repeated_passages.without_repeated_passages(read_documents(spark, tables_dir).select("doc_id", "text"))
+    return docs.select(
+        "doc_id",
+        F.col("_n_words").alias("n_words"),
+        F.col("_n_removed").alias("n_removed"),
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"),
+    )
