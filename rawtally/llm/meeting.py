@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SENT = "bucket int, owner long, n long, payload binary"
-ANSWER = "owner long, positions binary"
+SENT = "bucket int, target long, n long, payload binary"
+#: `n` owners and positions that go to the group `target`.
+ANSWER = "target long, n long, payload binary"
 BUCKET_BYTES = 6 << 20
 
 
@@ -63,19 +64,41 @@ def send(entries: Entries, buckets: int, hash_bytes: int) -> Iterator[tuple[int,
         yield int(b), 0, len(at), b"".join(parts)
 
 
-def answer_rows(owner: np.ndarray, position: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """One row of ANSWER for each owner."""
-    order = np.lexsort((position, owner))
-    owner, position = owner[order], position[order].astype(np.uint32)
-    at = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1]))) if len(owner) else []
-    for a, b in zip(at, [*at[1:], len(owner)]):
-        yield int(owner[a]), position[a:b].tobytes()
+def answer_rows(owner: np.ndarray, position: np.ndarray, target: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
+    """One row of ANSWER for each target."""
+    order = np.lexsort((position, owner, target))
+    owner, position, target = owner[order], position[order].astype(np.uint32), target[order]
+    edge = np.append(groups(target)[0], len(target))
+    for a, b in zip(edge[:-1], edge[1:]):
+        yield int(target[a]), int(b - a), _columns(owner[a:b]) + _columns(position[a:b])
 
 
-def known_answers(owner: np.ndarray, position: np.ndarray, buckets: int) -> Iterator[tuple[int, int, int, bytes]]:
+def known_answers(owner: np.ndarray, position: np.ndarray, target: np.ndarray, buckets: int) -> Iterator[tuple[int, int, int, bytes]]:
     """Rows of SENT for what a task has found out alone; they pass through to the answers."""
-    for who, positions in answer_rows(owner, position):
-        yield -1 - who % buckets, who, 0, positions
+    for to, n, payload in answer_rows(owner, position, target):
+        yield -1 - to % buckets, to, n, payload
+
+
+def read_answers(counts: list[int], payloads: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Owners and positions of several answers, in order and without repeats."""
+    owner, position = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+    for n, payload in zip(counts, payloads):
+        data = np.frombuffer(payload, np.uint8)
+        owner.append(_values(data[: 8 * n], np.int64, n))
+        position.append(_values(data[8 * n :], np.uint32, n))
+    owner, position = np.concatenate(owner), np.concatenate(position)
+    order = np.lexsort((position, owner))
+    owner, position = owner[order], position[order]
+    new = np.ones(len(owner), bool)
+    new[1:] = (owner[1:] != owner[:-1]) | (position[1:] != position[:-1])
+    return owner[new], position[new]
+
+
+def positions_by_owner(owner: np.ndarray, position: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """Each owner with its positions as 32-bit integers; arrays in order of owner."""
+    edge = np.append(groups(owner)[0], len(owner))
+    for a, b in zip(edge[:-1], edge[1:]):
+        yield int(owner[a]), position[a:b].astype(np.uint32).tobytes()
 
 
 def batch_of(rows: list[tuple], names: str) -> pa.RecordBatch:
@@ -86,8 +109,10 @@ def batch_of(rows: list[tuple], names: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, kinds[kind]) for c, (_, kind) in zip(columns, fields)], [name for name, _ in fields])
 
 
-def meet(sent: DataFrame, chosen: Callable[[Entries], np.ndarray], hash_bytes: int) -> DataFrame:
-    """Rows of ANSWER for the entries that `chosen` marks.
+def meet(
+    sent: DataFrame, chosen: Callable[[Entries], np.ndarray], hash_bytes: int, target: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
+    """Rows of ANSWER for the entries that `chosen` marks; `target` gives the group of each owner.
 
     `chosen` gets all entries of a bucket in order of (hash, owner,
     position); entries with equal hashes are always in the same bucket.
@@ -95,7 +120,7 @@ def meet(sent: DataFrame, chosen: Callable[[Entries], np.ndarray], hash_bytes: i
 
     def run(table: pa.Table) -> pa.Table:
         if table["bucket"][0].as_py() < 0:
-            return table.select(["owner", "payload"]).rename_columns(["owner", "positions"])
+            return table.select(["target", "n", "payload"])
         owner, position, hashes, mark = [], [], [], []
         for n, payload in zip(table["n"].to_pylist(), table["payload"]):
             data = np.frombuffer(payload.as_buffer(), np.uint8)
@@ -109,7 +134,8 @@ def meet(sent: DataFrame, chosen: Callable[[Entries], np.ndarray], hash_bytes: i
         order = np.lexsort((entries.position, entries.owner, entries.hash))
         entries = Entries(*(x[order] for x in entries))
         found = chosen(entries)
-        return pa.Table.from_batches([batch_of(list(answer_rows(entries.owner[found], entries.position[found])), ANSWER)])
+        owner = entries.owner[found]
+        return pa.Table.from_batches([batch_of(list(answer_rows(owner, entries.position[found], target(owner))), ANSWER)])
 
     return sent.groupBy("bucket").applyInArrow(run, ANSWER)
 

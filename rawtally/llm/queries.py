@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rawtally.llm import language, leaks, mixing, quality, repeated_lines, repeated_passages, toxicity
+from rawtally.llm import language, leaks, mixing, near_duplicates, quality, repeated_lines, repeated_passages, toxicity
 from rawtally.llm.labels import fold, training_sample
 
 #: Most labelled documents that one classifier learns from.
@@ -88,3 +88,9 @@ def passage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("_n_removed").alias("n_removed"),
         F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"),
     )
+
+
+def near_duplicates_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles; the first of each is kept."""
+    found = near_duplicates.near_duplicate_groups(read_documents(spark, tables_dir), length=4)
+    return found.select("*", (F.col("doc_id") == F.col("component_id")).alias("kept"))

@@ -22,12 +22,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rawtally.llm.meeting import SENT, Entries, answer_rows, batch_of, bucket_count, groups, known_answers, meet, send
-from rawtally.llm.storage import stored
+from rawtally.llm.meeting import SENT, Entries, batch_of, bucket_count, groups, known_answers, meet, positions_by_owner, read_answers, send
+from rawtally.storage import stored
 from rawtally.llm.words import find_words, is_repeated, run_hashes, text_slices, word_hashes, words_left
 
 SHARD_BYTES = 1 << 22
-DIRECTORY = "shard long, doc_ids binary, first binary"
+#: In place of a count, in rows that list a shard's documents.
+DIRECTORY = -1
 
 
 def _word_runs(data: np.ndarray, bounds: np.ndarray, length: int):
@@ -57,9 +58,10 @@ def _probe(buckets: int, block: int):
                 anchor = (place[start] % block == 0) | repeated
                 owner = np.full(sent.sum(), shard)
                 rows = list(send(Entries(owner, start[sent], hashes[sent], anchor[sent]), buckets, 4))
-                rows += known_answers(np.full(len(at), shard), start[at], buckets)
+                here = np.full(len(at), shard)
+                rows += known_answers(here, start[at], here, buckets)
                 doc_ids = ids[part.row : part.row + len(part.bounds) - 1].astype(np.int64)
-                rows.append((-1 - shard % buckets, -1 - shard, 0, doc_ids.tobytes() + words.first.astype(np.int64).tobytes()))
+                rows.append((-1 - shard % buckets, shard, DIRECTORY, doc_ids.tobytes() + words.first.astype(np.int64).tobytes()))
                 yield batch_of(rows, SENT)
                 shard += 1
 
@@ -77,15 +79,19 @@ def _hits(entries: Entries) -> np.ndarray:
 
 def _by_document(table: pa.Table) -> pa.Table:
     """Hits of one shard, given to its documents."""
-    rows = {owner < 0: [] for owner in (-1, 0)}
-    for owner, data in zip(table["owner"].to_pylist(), table["positions"].to_pylist()):
-        rows[owner < 0].append(data)
-    directory = np.frombuffer(rows[True][0], np.int64)
-    n = len(directory) // 2
-    doc_ids, first = directory[:n], directory[n:]
-    at = np.frombuffer(b"".join(rows[False]), np.uint32).astype(np.int64)
+    rows = list(zip(table["n"].to_pylist(), table["payload"].to_pylist()))
+    directory = np.frombuffer(next(data for n, data in rows if n == DIRECTORY), np.int64)
+    doc_ids, first = directory[: len(directory) // 2], directory[len(directory) // 2 :]
+    _, at = read_answers(*zip(*[(n, data) for n, data in rows if n != DIRECTORY] or [(0, b"")]))
     doc = np.searchsorted(first, at, "right") - 1
-    return pa.Table.from_batches([batch_of([(int(doc_ids[d]), p) for d, p in answer_rows(doc, at - first[doc])], "doc_id long, hits binary")])
+    hits = positions_by_owner(doc, at - first[doc])
+    return pa.Table.from_batches([batch_of([(int(doc_ids[d]), p) for d, p in hits], "doc_id long, hits binary")])
+
+
+def _starts(table: pa.Table) -> pa.Table:
+    """Where repeated windows begin, for each document of a group."""
+    found = read_answers(table["n"].to_pylist(), table["payload"].to_pylist())
+    return pa.Table.from_batches([batch_of(list(positions_by_owner(*found)), "owner long, starts binary")])
 
 
 def _extend(buckets: int, block: int, window: int):
@@ -108,7 +114,7 @@ def _extend(buckets: int, block: int, window: int):
                 first, group = groups(hashes[order])
                 earliest = order[first]
                 later = np.delete(order, first)
-                rows = list(known_answers(owner[later], place[start[later]], buckets))
+                rows = list(known_answers(owner[later], place[start[later]], owner[later] % buckets, buckets))
                 earliest.sort()
                 sent = Entries(owner[earliest], place[start[earliest]], hashes[earliest], np.zeros(len(earliest), bool))
                 yield batch_of(rows + list(send(sent, buckets, 8)), SENT)
@@ -133,7 +139,7 @@ def _cut(window: int, text_at: int):
                 n_words.append(len(words))
                 if starts:
                     change = np.zeros(len(words) + 1, np.int64)
-                    at = np.unique(np.frombuffer(b"".join(starts), np.uint32)).astype(np.int64)
+                    at = np.frombuffer(starts, np.uint32).astype(np.int64)
                     change[at] += 1
                     change[at + window] -= 1
                     words = [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
@@ -158,13 +164,12 @@ def without_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     block = window // 2
     buckets = bucket_count(docs)
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    met = meet(texts.mapInArrow(_probe(buckets, block), SENT), _hits, 4)
-    shard = F.when(F.col("owner") < 0, -1 - F.col("owner")).otherwise(F.col("owner"))
-    hits = stored(met.groupBy(shard.alias("shard")).applyInArrow(_by_document, "doc_id long, hits binary"), "passage-hits")
+    met = meet(texts.mapInArrow(_probe(buckets, block), SENT), _hits, 4, lambda shard: shard)
+    hits = stored(met.groupBy("target").applyInArrow(_by_document, "doc_id long, hits binary"), "passage-hits")
 
     near = texts.join(hits, "doc_id").select("doc_id", "text", "hits")
-    repeats = meet(near.mapInArrow(_extend(buckets, block, window), SENT), _later, 8)
-    repeats = repeats.groupBy("owner").agg(F.collect_list("positions").alias("_starts"))
+    repeats = meet(near.mapInArrow(_extend(buckets, block, window), SENT), _later, 8, lambda doc_id: doc_id % buckets)
+    repeats = repeats.groupBy("target").applyInArrow(_starts, "owner long, starts binary")
     joined = docs.join(repeats, docs["doc_id"] == F.col("owner"), "left").drop("owner")
     schema = docs.select("*", F.lit(0).cast("long").alias("_n_words"), F.lit(0).cast("long").alias("_n_removed")).schema
     return joined.mapInArrow(_cut(window, docs.columns.index("text")), schema)
