@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rawtally.functions import casefold, jtrim, to_int64
-from rawtally.operators.components import connected_components, cut_lineage
+from rawtally.operators.components import connected_components
 from rawtally.operators.latest import latest_per_key, newest_first_order
-from rawtally.session import ensure_checkpoint_dir
 from rawtally.sources.incidents import INCIDENT_POSITIONS as P
 from rawtally.sources.incidents import with_csv_fields
+from rawtally.storage import stored
 
 VERSION_FIELDS = ("date", "state", "city_or_county", "n_killed")
 
@@ -59,7 +59,6 @@ def incident_duplicate_clusters(lines: DataFrame) -> DataFrame:
     """Connected components of csv rows (27+ fields) that share an id text, or
     the same date, case-folded state, city and non-empty address."""
     f = F.col("f")
-    ensure_checkpoint_dir(lines.sparkSession)
 
     def t(name: str):
         return jtrim(F.get(f, P[name]))
@@ -77,7 +76,7 @@ def incident_duplicate_clusters(lines: DataFrame) -> DataFrame:
     )
     # The nodes feed both the graph and the output, so they are parsed once
     # and kept in the checkpoint folder.
-    nodes = cut_lineage(nodes)
+    nodes = stored(nodes, "incident-nodes")
     node = F.struct(F.col("path"), F.col("offset"))
     labels = connected_components(nodes, node, [F.col("_id_key"), F.col("_place_key")])
     labelled = nodes.select(node.alias("node")).join(labels, "node", "left").select(
