@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rawtally.llm import language, leaks, mixing, near_duplicates, quality, repeated_lines, repeated_passages, toxicity
+from rawtally.llm import language, leaks, mixing, near_duplicates, quality, quality_rules, repeated_lines, repeated_passages, toxicity
 from rawtally.llm.labels import fold, training_sample
 
 #: Most labelled documents that one classifier learns from.
@@ -94,3 +94,9 @@ def near_duplicates_of_documents(spark: SparkSession, tables_dir: str) -> DataFr
     """Groups of documents that share four fifths of their four-word shingles; the first of each is kept."""
     found = near_duplicates.near_duplicate_groups(read_documents(spark, tables_dir), length=4)
     return found.select("*", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of each document that good prose keeps within limits, and whether it passes them and its language's perplexity band."""
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "surprise"]
+    return quality_rules.judged(read_documents(spark, tables_dir)).select("doc_id", *[F.col(f"_{name}").alias(name) for name in names])
