@@ -109,6 +109,22 @@ def batch_of(rows: list[tuple], names: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, kinds[kind]) for c, (_, kind) in zip(columns, fields)], [name for name, _ in fields])
 
 
+def read_entries(table: pa.Table, hash_bytes: int) -> Entries:
+    """All entries that were sent to a bucket, in order of (hash, owner, position)."""
+    owner, position, hashes, mark = [], [], [], []
+    for n, payload in zip(table["n"].to_pylist(), table["payload"]):
+        data = np.frombuffer(payload.as_buffer(), np.uint8)
+        owner.append(_values(data[: 8 * n], np.int64, n))
+        position.append(_values(data[8 * n : 12 * n], np.uint32, n))
+        full = np.zeros((n, 8), np.uint8)
+        full[:, :hash_bytes] = data[12 * n : (12 + hash_bytes) * n].reshape(n, -1)
+        hashes.append(full.view(np.uint64).reshape(-1))
+        mark.append(np.unpackbits(data[(12 + hash_bytes) * n :], count=n).astype(bool))
+    entries = Entries(*map(np.concatenate, (owner, position, hashes, mark)))
+    order = np.lexsort((entries.position, entries.owner, entries.hash))
+    return Entries(*(x[order] for x in entries))
+
+
 def meet(
     sent: DataFrame, chosen: Callable[[Entries], np.ndarray], hash_bytes: int, target: Callable[[np.ndarray], np.ndarray]
 ) -> DataFrame:
@@ -121,18 +137,7 @@ def meet(
     def run(table: pa.Table) -> pa.Table:
         if table["bucket"][0].as_py() < 0:
             return table.select(["target", "n", "payload"])
-        owner, position, hashes, mark = [], [], [], []
-        for n, payload in zip(table["n"].to_pylist(), table["payload"]):
-            data = np.frombuffer(payload.as_buffer(), np.uint8)
-            owner.append(_values(data[: 8 * n], np.int64, n))
-            position.append(_values(data[8 * n : 12 * n], np.uint32, n))
-            full = np.zeros((n, 8), np.uint8)
-            full[:, :hash_bytes] = data[12 * n : (12 + hash_bytes) * n].reshape(n, -1)
-            hashes.append(full.view(np.uint64).reshape(-1))
-            mark.append(np.unpackbits(data[(12 + hash_bytes) * n :], count=n).astype(bool))
-        entries = Entries(*map(np.concatenate, (owner, position, hashes, mark)))
-        order = np.lexsort((entries.position, entries.owner, entries.hash))
-        entries = Entries(*(x[order] for x in entries))
+        entries = read_entries(table, hash_bytes)
         found = chosen(entries)
         owner = entries.owner[found]
         return pa.Table.from_batches([batch_of(list(answer_rows(owner, entries.position[found], target(owner))), ANSWER)])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rawtally.llm import language, leaks, mixing, near_duplicates, quality, quality_rules, repeated_lines, repeated_passages, toxicity
+from rawtally.llm import language, language_model, leaks, mixing, near_duplicates, quality, quality_rules, repeated_lines, repeated_passages, toxicity
 from rawtally.llm.labels import fold, training_sample
 
 #: Most labelled documents that one classifier learns from.
@@ -100,3 +100,9 @@ def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of each document that good prose keeps within limits, and whether it passes them and its language's perplexity band."""
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "surprise"]
     return quality_rules.judged(read_documents(spark, tables_dir)).select("doc_id", *[F.col(f"_{name}").alias(name) for name in names])
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely a language model finds each text, learned from nine tenths of them."""
+    scores = language_model.score_texts(read_documents(spark, tables_dir), fold(10) != 0)
+    return scores.withColumn("held_out", fold(10) == 0)
