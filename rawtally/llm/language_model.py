@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rawtally.llm.meeting import SENT, Entries, batch_of, bucket_count, groups, read_entries, send
+from rawtally.llm.meeting import SENT, Entries, batch_of, bucket_count, groups, pack_column, read_entries, send, unpack_column
 from rawtally.llm.words import LOWER, find_words, mix, of_text, sums_by_text, text_slices, word_hashes
 from rawtally.storage import stored
 
@@ -179,14 +179,17 @@ def _count_words(buckets: int):
         edge = np.append(groups((owner % buckets)[order])[0], len(owner))
         for a, b in zip(edge[:-1], edge[1:]):
             at = order[a:b]
-            rows.append((int(owner[at[0]] % buckets), len(at), owner[at].tobytes() + sums[0][at].tobytes() + sums[1][at].astype(np.int64).tobytes()))
+            rows.append((int(owner[at[0]] % buckets), len(at), pack_column(owner[at]) + pack_column(sums[1][at].astype(np.uint32)) + sums[0][at].astype(np.float32).tobytes()))
         return pa.Table.from_batches([batch_of(rows, "target long, n long, payload binary")])
 
     return run
 
 
 def _add_up(table: pa.Table) -> pa.Table:
-    parts = [(np.frombuffer(p, np.int64, n), np.frombuffer(p, np.float64, n, 8 * n), np.frombuffer(p, np.int64, n, 16 * n)) for n, p in zip(table["n"].to_pylist(), table["payload"].to_pylist())]
+    parts = []
+    for n, payload in zip(table["n"].to_pylist(), table["payload"].to_pylist()):
+        data = np.frombuffer(payload, np.uint8)
+        parts.append((unpack_column(data[: 8 * n], np.int64, n), data[12 * n :].view(np.float32), unpack_column(data[8 * n : 12 * n], np.uint32, n)))
     owner, place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
     sums = [np.bincount(place, np.concatenate([p[i] for p in parts])) for i in (1, 2)]
     return pa.table({"_owner": pa.array(owner, pa.int64()), "_counted": pa.array(sums[0]), "_known": pa.array(sums[1].astype(np.int64))})

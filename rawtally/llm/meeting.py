@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 SENT = "bucket int, target long, n long, payload binary"
 #: `n` owners and positions that go to the group `target`.
 ANSWER = "target long, n long, payload binary"
-BUCKET_BYTES = 6 << 20
+BUCKET_BYTES = 8 << 20
 
 
 class Entries(NamedTuple):
@@ -35,18 +35,18 @@ class Entries(NamedTuple):
 
 
 def bucket_count(docs: DataFrame) -> int:
-    """Buckets for a corpus, a power of two: each gets about a million words."""
+    """Buckets for a corpus: each gets the hashes of about a million words."""
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    return 1 << max(0, (size // BUCKET_BYTES).bit_length())
+    return 1 + size // BUCKET_BYTES
 
 
-def _columns(values: np.ndarray) -> bytes:
+def pack_column(values: np.ndarray) -> bytes:
     """Differences of neighbours, byte by byte; the many zero bytes compress to nothing."""
     steps = np.diff(values, prepend=values.dtype.type(0))
     return np.ascontiguousarray(steps.view(np.uint8).reshape(len(values), -1).T).tobytes()
 
 
-def _values(data: np.ndarray, kind: type, n: int) -> np.ndarray:
+def unpack_column(data: np.ndarray, kind: type, n: int) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(data.reshape(-1, n).T).reshape(-1).view(kind), dtype=kind)
 
 
@@ -54,13 +54,13 @@ def send(entries: Entries, buckets: int, hash_bytes: int) -> Iterator[tuple[int,
     """Rows of SENT for entries, in their order; hashes keep their lowest `hash_bytes` bytes."""
     if not len(entries.hash):
         return
-    bucket = (entries.hash >> np.uint64(40)).astype(np.int64) & (buckets - 1)
+    bucket = (entries.hash >> np.uint64(40)).astype(np.int64) % buckets
     order = np.argsort(bucket.astype(np.uint16 if buckets <= 1 << 16 else np.int64), kind="stable")
     edge = np.searchsorted(bucket[order], np.arange(buckets + 1))
     for b in np.flatnonzero(np.diff(edge)):
         at = order[edge[b] : edge[b + 1]]
         low = entries.hash[at].view(np.uint8).reshape(-1, 8)[:, :hash_bytes]
-        parts = _columns(entries.owner[at]), _columns(entries.position[at].astype(np.uint32)), low.tobytes(), np.packbits(entries.mark[at]).tobytes()
+        parts = pack_column(entries.owner[at]), pack_column(entries.position[at].astype(np.uint32)), low.tobytes(), np.packbits(entries.mark[at]).tobytes()
         yield int(b), 0, len(at), b"".join(parts)
 
 
@@ -70,7 +70,7 @@ def answer_rows(owner: np.ndarray, position: np.ndarray, target: np.ndarray) ->
     owner, position, target = owner[order], position[order].astype(np.uint32), target[order]
     edge = np.append(groups(target)[0], len(target))
     for a, b in zip(edge[:-1], edge[1:]):
-        yield int(target[a]), int(b - a), _columns(owner[a:b]) + _columns(position[a:b])
+        yield int(target[a]), int(b - a), pack_column(owner[a:b]) + pack_column(position[a:b])
 
 
 def known_answers(owner: np.ndarray, position: np.ndarray, target: np.ndarray, buckets: int) -> Iterator[tuple[int, int, int, bytes]]:
@@ -84,8 +84,8 @@ def read_answers(counts: list[int], payloads: list[bytes]) -> tuple[np.ndarray,
     owner, position = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
     for n, payload in zip(counts, payloads):
         data = np.frombuffer(payload, np.uint8)
-        owner.append(_values(data[: 8 * n], np.int64, n))
-        position.append(_values(data[8 * n :], np.uint32, n))
+        owner.append(unpack_column(data[: 8 * n], np.int64, n))
+        position.append(unpack_column(data[8 * n :], np.uint32, n))
     owner, position = np.concatenate(owner), np.concatenate(position)
     order = np.lexsort((position, owner))
     owner, position = owner[order], position[order]
@@ -114,8 +114,8 @@ def read_entries(table: pa.Table, hash_bytes: int) -> Entries:
     owner, position, hashes, mark = [], [], [], []
     for n, payload in zip(table["n"].to_pylist(), table["payload"]):
         data = np.frombuffer(payload.as_buffer(), np.uint8)
-        owner.append(_values(data[: 8 * n], np.int64, n))
-        position.append(_values(data[8 * n : 12 * n], np.uint32, n))
+        owner.append(unpack_column(data[: 8 * n], np.int64, n))
+        position.append(unpack_column(data[8 * n : 12 * n], np.uint32, n))
         full = np.zeros((n, 8), np.uint8)
         full[:, :hash_bytes] = data[12 * n : (12 + hash_bytes) * n].reshape(n, -1)
         hashes.append(full.view(np.uint64).reshape(-1))
