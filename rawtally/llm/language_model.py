@@ -66,7 +66,7 @@ def tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def windows(symbols: np.ndarray, first: np.ndarray, at: np.ndarray) -> np.ndarray:
     """The REACH symbols before each token `at`, nearest first; START stands before a text."""
     begin = first[np.searchsorted(first, at, "right") - 1]
-    return np.stack([np.where(at - back >= begin, symbols[at - back], START) for back in range(1, REACH + 1)], axis=1)
+    return np.stack([np.where(at - back >= begin, symbols[np.maximum(at - back, 0)], START) for back in range(1, REACH + 1)], axis=1)
 
 
 def _sample(share: float):
