@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from rawtally.plans import incidents, listings, sequences, text, weather
 from rawtally.session import build_session
 from rawtally.sources import read_symbol_counts, read_text_lines, read_weapon_counts, write_report
+from rawtally.sources.reports import has_content
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,7 @@ CHAINS = ("top_weapon_by_state", "symbol_entropy")
 
 def _read(spark: SparkSession, path: str, input_format: str) -> DataFrame:
     if input_format == "text":
-        return read_text_lines(spark, path)
+        return read_text_lines(spark, path, with_offsets=False)
     if input_format == "landing":
         df = spark.read.parquet(path)
         if "ingested_at" not in df.columns:
@@ -86,19 +87,25 @@ def _read(spark: SparkSession, path: str, input_format: str) -> DataFrame:
 
 
 def run_job(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.mode == "error" and has_content(spark, args.output):
+        raise FileExistsError(f"{args.output} already has content; use --mode overwrite to replace it")
     lines = _read(spark, args.input, args.input_format)
+    # A finished first step whose second one never ended is used as it is.
+    resumed = args.mode == "error" and bool(args.intermediate) and has_content(spark, args.intermediate)
     if args.job == "top_weapon_by_state":
         if not args.intermediate:
             raise SystemExit("top_weapon_by_state needs --intermediate")
         counts = incidents.weapon_count_by_state(lines, dialect=args.dialect)
-        write_report(counts, args.intermediate, ["state", "weapon_type"], ["n"], args.num_files, args.mode)
+        if not resumed:
+            write_report(counts, args.intermediate, ["state", "weapon_type"], ["n"], args.num_files, args.mode)
         top = incidents.top_weapon_from_counts(read_weapon_counts(spark, args.intermediate))
         write_report(top, args.output, ["state"], ["weapon_type", "n"], args.num_files, args.mode)
         return
     if args.job == "symbol_entropy":
         if not args.intermediate:
             raise SystemExit("symbol_entropy needs --intermediate")
-        write_report(sequences.symbol_count(lines), args.intermediate, ["symbol"], ["n"], args.num_files, args.mode)
+        if not resumed:
+            write_report(sequences.symbol_count(lines), args.intermediate, ["symbol"], ["n"], args.num_files, args.mode)
         terms = sequences.entropy_terms(read_symbol_counts(spark, args.intermediate))
         write_report(terms, args.output, ["symbol"], ["entropy"], args.num_files, args.mode)
         return

@@ -1,86 +1,63 @@
-"""Maintain the current incident table by merging landed batches.
-
-Files are merged in batches by arrival day, in ingested_at order, with
-NULL-stamped files first as a backfill.  The store keeps, per batch, the
-newest version of each incident id seen in that batch, written to its own
-folder, followed by a commit record naming the batch and its files:
-
-    <store>/versions/batch=<key>/   newest version per id within the batch
-    <store>/commits/batch=<key>/    one row per merged file, with its line count
-
-A batch only writes its own rows, never the whole table.  Writing a batch
-replaces its folders, so re-running a finished batch, or restarting after a
-stop in the middle of one, writes the same rows again.  The current table
-is the newest version per id over the committed batches, with
-`n_versions` summed; it equals the one-shot latest-version table once all
-batches are in.
+"""Maintain the current incident table by merging landed files.
+
+Every run merges all files that no earlier run has merged, whenever they
+arrived, in one pass.  The store gets one part per run:
+
+    <store>/versions/part=<key>/   newest version per incident id in the run's files
+    <store>/commits/part=<key>/    one row per merged file, with its line count
+
+The commit record is written last.  A part without one is ignored, and its
+files are still pending, so a run that stops midway loses and repeats
+nothing.  The current table is the newest version per id over the committed
+parts, with `n_versions` summed; files without an arrival time count as
+oldest.  It equals the one-shot latest-version table once all files are in.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rawtally.operators.latest import newest_first_order
 from rawtally.plans.history import VERSION_FIELDS, incident_records, latest_versions
+from rawtally.storage import stored
 
-BACKFILL = "0000-00-00"
-
-
-def batch_key(ingested_at: str = "ingested_at"):
-    """The arrival day of a file, or the backfill key when unstamped."""
-    return F.coalesce(F.date_format(F.col(ingested_at), "yyyy-MM-dd"), F.lit(BACKFILL))
-
-
-def batch_filter(key: str, ingested_at: str = "ingested_at"):
-    """Rows of one batch, as a predicate the Parquet scan can use to skip
-    row groups: a half-open range of one day, or NULL for the backfill."""
-    ts = F.col(ingested_at)
-    if key == BACKFILL:
-        return ts.isNull()
-    start = F.to_timestamp_ntz(F.lit(key))
-    return (ts >= start) & (ts < start + F.expr("INTERVAL 1 DAY"))
 
-
-def committed_batches(spark: SparkSession, store: str) -> DataFrame | None:
-    path = f"{store}/commits"
+def committed_files(spark: SparkSession, store: str) -> DataFrame | None:
+    """`path, n_lines, merged_at, part` of every merged file; None before the first commit."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.parquet(f"{store}/commits")
     except Exception as exc:  # the folder does not exist before the first commit
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
 
 
-def pending_batches(spark: SparkSession, lines: DataFrame, store: str) -> list[str]:
-    """Batch keys present in the landing rows and not yet committed, in order.
+def pending_files(spark: SparkSession, lines: DataFrame, store: str) -> DataFrame:
+    """`path, n_lines` of the landed files that are not merged yet."""
+    files = lines.groupBy("path").agg(F.count(F.lit(1)).alias("n_lines"))
+    done = committed_files(spark, store)
+    return files if done is None else files.join(done.select("path"), "path", "left_anti")
 
-    Only the small list of distinct days comes to the driver.
-    """
-    keys = lines.select(batch_key().alias("batch")).distinct()
-    done = committed_batches(spark, store)
-    if done is not None:
-        keys = keys.join(done.select("batch").distinct(), "batch", "left_anti")
-    return sorted(r["batch"] for r in keys.collect())
-
-
-def merge_batch(spark: SparkSession, lines: DataFrame, store: str, key: str) -> None:
-    """Write one batch's newest versions, then its commit record."""
-    batch_lines = lines.where(batch_filter(key))
-    versions = latest_versions(incident_records(batch_lines))
-    versions.write.mode("overwrite").parquet(f"{store}/versions/batch={key}")
-    files = batch_lines.groupBy("path").agg(F.count(F.lit(1)).alias("n_lines"))
-    files.withColumn("merged_at", F.current_timestamp()).write.mode("overwrite").parquet(
-        f"{store}/commits/batch={key}"
-    )
+
+def write_part(lines: DataFrame, files: DataFrame, store: str, part: str) -> None:
+    """Write the newest versions found in `files`; they count only after `commit_part`."""
+    versions = latest_versions(incident_records(lines.join(files.select("path"), "path", "left_semi")))
+    versions.write.parquet(f"{store}/versions/part={part}")
+
+
+def commit_part(files: DataFrame, store: str, part: str) -> None:
+    files.withColumn("merged_at", F.current_timestamp()).write.parquet(f"{store}/commits/part={part}")
 
 
 def current_table(spark: SparkSession, store: str) -> DataFrame:
-    """The merged table over committed batches: newest version per id."""
-    done = committed_batches(spark, store)
+    """The merged table over committed parts: newest version per id."""
+    done = committed_files(spark, store)
     if done is None:
         return latest_versions(incident_records(spark.createDataFrame([], "path string, offset bigint, line string, ingested_at timestamp_ntz")))
-    versions = spark.read.parquet(f"{store}/versions").join(done.select("batch").distinct(), "batch", "left_semi")
+    versions = spark.read.parquet(f"{store}/versions").join(done.select("part").distinct(), "part", "left_semi")
     order = newest_first_order()
     payload = F.struct(*[F.col(c) for c in (*VERSION_FIELDS, "path", "offset", "ingested_at")])
     merged = versions.groupBy("incident_id").agg(
@@ -94,9 +71,15 @@ def current_table(spark: SparkSession, store: str) -> DataFrame:
 
 
 def incident_incremental_merge(spark: SparkSession, lines: DataFrame, store: str) -> DataFrame:
-    """Merge every pending batch into the store, oldest first, and return the
-    current table.  Safe to call again at any time: committed batches are
-    skipped and an interrupted batch is written again."""
-    for key in pending_batches(spark, lines, store):
-        merge_batch(spark, lines, store, key)
+    """Merge every pending file into the store and return the current table.
+
+    Safe to call again at any time: merged files are skipped, and those of
+    an interrupted run are merged again.
+    """
+    files = stored(pending_files(spark, lines, store), "pending-files")
+    if not files.isEmpty():
+        # The letter keeps Spark from reading the key as a number.
+        part = f"p{uuid.uuid4().hex}"
+        write_part(lines, files, store, part)
+        commit_part(files, store, part)
     return current_table(spark, store)

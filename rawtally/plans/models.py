@@ -86,17 +86,17 @@ def fatal_incident_classifier(lines: DataFrame, num_features: int = 1 << 12) ->
 
 
 def listing_features(lines: DataFrame) -> DataFrame:
-    """One example per listing from its latest snapshot, with a positive price."""
+    """One example per listing from its latest snapshot; `log_price` is NULL for prices of 0 or less."""
     current = listings_current(lines, with_details=True).withColumn("price", clean_price(F.col("price_text")))
 
     def num(c: str) -> F.Column:
         return jtrim(F.col(c)).try_cast("double")
 
     area = num("area_sqft")
-    return current.where(F.col("price") > 0).select(
+    return current.where(F.col("price").isNotNull()).select(
         "listing_id",
         "price",
-        F.log("price").alias("log_price"),
+        F.when(F.col("price") > 0, F.log("price")).alias("log_price"),
         F.coalesce(num("bedrooms"), F.lit(0.0)).alias("bedrooms_n"),
         F.coalesce(num("bathrooms"), F.lit(0.0)).alias("bathrooms_n"),
         F.when(area > 0, F.log(area)).otherwise(F.lit(0.0)).alias("log_area"),
@@ -109,7 +109,7 @@ def listing_price_regressor(lines: DataFrame, num_features: int = 1 << 12) -> Da
     """Fit ln(price) on rooms, size and state for listings whose id is not
     divisible by 5 and predict the held-out listings' prices."""
     examples = listing_features(lines)
-    train = examples.where(~_holdout("listing_id"))
+    train = examples.where(~_holdout("listing_id") & F.col("log_price").isNotNull())
     test = examples.where(_holdout("listing_id"))
     pipeline = Pipeline(
         stages=[

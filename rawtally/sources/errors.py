@@ -16,7 +16,8 @@ def apply_on_error(parsed: DataFrame, on_error: str, what: str, skip_silently: t
     * 'skip': only 'ok' rows remain.
     * 'mark': every row remains, with its status.
 
-    The check runs on the executors as part of the scan (no extra pass).
+    The check is a filter, so it runs as part of the scan and stays in every
+    plan, whichever columns are read later.
     """
     if on_error not in ON_ERROR_MODES:
         raise ValueError(f"on_error must be one of {ON_ERROR_MODES}, not {on_error!r}")
@@ -25,8 +26,7 @@ def apply_on_error(parsed: DataFrame, on_error: str, what: str, skip_silently: t
     if on_error == "skip":
         return parsed.where(F.col("status") == "ok")
     kept = parsed.where(~F.col("status").isin(*skip_silently)) if skip_silently else parsed
-    checked = F.when(
-        F.col("status") != "ok",
+    bad = (
         F.raise_error(
             F.concat(
                 F.lit(f"bad {what} ("),
@@ -34,8 +34,8 @@ def apply_on_error(parsed: DataFrame, on_error: str, what: str, skip_silently: t
                 F.lit(") at "),
                 F.col("path"),
                 F.lit(":"),
-                F.col("offset").cast("string"),
+                F.coalesce(F.col("offset").cast("string"), F.lit("?")),
             )
-        ),
-    ).otherwise(F.col("status"))
-    return kept.withColumn("status", checked)
+        )
+    ).cast("boolean")
+    return kept.where(F.when(F.col("status") == "ok", F.lit(True)).otherwise(bad))

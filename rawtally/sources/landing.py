@@ -33,7 +33,8 @@ def read_text_lines(spark: SparkSession, folder: str, with_offsets: bool = True)
 
     `path` is the file's path, `ingested_at` its modification time and
     `offset` the byte position of each line, counting one byte per line
-    break.  Offsets are computed without gathering a file in one task: each
+    break.  A carriage return before the break is counted but not part of
+    `line`, so Windows files read like others.  Offsets are computed without gathering a file in one task: each
     input split numbers its own lines, and only the small table of split
     sizes is summed across the splits of a file.
     """
@@ -44,8 +45,9 @@ def read_text_lines(spark: SparkSession, folder: str, with_offsets: bool = True)
         F.col("value").alias("line"),
         F.monotonically_increasing_id().alias("_seq"),
     )
+    line = F.when(F.endswith("line", F.lit("\r")), F.expr("left(line, length(line) - 1)")).otherwise(F.col("line")).alias("line")
     if not with_offsets:
-        return raw.select("path", F.lit(None).cast("bigint").alias("offset"), "line", "ingested_at")
+        return raw.select("path", F.lit(None).cast("bigint").alias("offset"), line, "ingested_at")
 
     raw = raw.withColumn("_bytes", F.octet_length("line") + 1)
     in_split = Window.partitionBy("path", "block_start").orderBy("_seq")
@@ -62,7 +64,7 @@ def read_text_lines(spark: SparkSession, folder: str, with_offsets: bool = True)
         .select(
             "path",
             (F.col("_split_offset") + F.coalesce(F.col("_before"), F.lit(0))).cast("bigint").alias("offset"),
-            "line",
+            line,
             "ingested_at",
         )
     )

@@ -22,6 +22,13 @@ def report_line(*cols: Column | str) -> Column:
     return F.concat_ws("\t", *texts)
 
 
+def has_content(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds anything but what a stopped write leaves behind."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(folder) and any(f.getPath().getName() != "_temporary" for f in files.listStatus(folder))
+
+
 def write_report(
     df: DataFrame,
     path: str,
@@ -34,15 +41,17 @@ def write_report(
 
     All lines of one key go to the same file, chosen by hashing the key, and
     each file is sorted by the keys in code-point order; with one file the
-    order is global.  mode='error' refuses an existing folder and
-    'overwrite' replaces it.  Spark's commit protocol publishes the folder
-    only when every task has finished, so a re-run after a failure writes
-    the same output.
+    order is global.  mode='error' refuses a folder with content and
+    'overwrite' replaces it.  Spark publishes files only when every task has
+    finished; the empty folder that a stopped write leaves is used again, so
+    a re-run after a failure writes the same output.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
     if num_files < 1:
         raise ValueError("num_files must be at least 1")
+    if mode == "error" and not has_content(df.sparkSession, path):
+        mode = "append"
     keys = list(keys)
     placed = df.repartition(num_files, *keys) if keys else df.repartition(num_files)
     (

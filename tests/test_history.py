@@ -9,7 +9,7 @@ from rawtally import queries
 from rawtally.operators.components import connected_components
 from rawtally.plans.history import incident_records
 from rawtally.plans.listings import listing_price_changes
-from rawtally.plans.merge import incident_incremental_merge, merge_batch, pending_batches
+from rawtally.plans.merge import incident_incremental_merge, pending_files, write_part
 from rawtally.session import work_dir
 from rawtally.sources import listing_records, read_landing_table
 from tests.conftest import landing, ordered, rows_of
@@ -35,17 +35,13 @@ def test_incremental_merge_equals_one_shot_and_survives_restart(spark, sf001):
     lines = read_landing_table(spark, sf001, "incident_lines")
     expected = rows_of(queries.incidents_latest_version(spark, sf001))
     store = work_dir(spark, "merge-test")
-    first = pending_batches(spark, lines, store)[0]
-    merge_batch(spark, lines, store, first)
-    # A stop after the versions of the next batch were written but before
-    # its commit: the rerun must write that batch again, not skip or double it.
-    second = pending_batches(spark, lines, store)[0]
-    from rawtally.plans.history import latest_versions
-    from rawtally.plans.merge import batch_key
-
-    latest_versions(incident_records(lines.where(batch_key() == second))).write.parquet(
-        f"{store}/versions/batch={second}"
-    )
+    # Some stamped files first, so that unstamped ones and others of the same
+    # days arrive later.
+    some = lines.where(F.col("ingested_at").isNotNull() & (F.crc32(F.col("path").cast("binary")) % 2 == 0))
+    incident_incremental_merge(spark, some, store)
+    # A stop after the versions were written but before their commit: the
+    # rerun must merge those files again, not skip or double them.
+    write_part(lines, pending_files(spark, lines, store), store, "stopped")
     assert rows_of(incident_incremental_merge(spark, lines, store)) == expected
     assert rows_of(incident_incremental_merge(spark, lines, store)) == expected
 
