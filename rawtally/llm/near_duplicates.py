@@ -11,9 +11,11 @@ only those are joined, and the long ones are skipped and looked up in the
 signatures afterwards.  Links count only when the full sets confirm them.
 
 Texts with equal sets stand behind one of them from the start.  Nor are all
-pairs of a group compared: members are first compared with the best
-connected one of each list.  What stays apart after that needs more tests only where it
-shares enough shingles with any other text to be linked at all.
+pairs of a group compared: members are first compared with the hub of each
+list, its best connected text.  What that leaves apart is usually a text just
+below the limit.  With the shingles of each text in order of rarity, two
+linked texts also share one of the first few, so only texts that meet there
+are compared.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rawtally.llm.meeting import ANSWER, SENT, Entries, batch_of, bucket_count, groups, known_answers, meet, read_answers, send
+from rawtally.llm.meeting import ANSWER, SENT, Entries, batch_of, bucket_count, groups, known_answers, meet, positions_by_owner, read_answers, send
 from rawtally.llm.words import LOWER, find_words, is_repeated, mix, run_hashes, text_slices, word_hashes, words_left
 from rawtally.operators.components import link_components
 from rawtally.storage import stored
@@ -152,21 +154,54 @@ def _in_two_sets(entries: Entries) -> np.ndarray:
     return (np.diff(np.append(first, len(group))) > 1)[group] if len(first) else np.zeros(0, bool)
 
 
-def _count_shared(table: pa.Table) -> pa.Table:
-    owner, _ = read_answers(table["n"].to_pylist(), table["payload"].to_pylist())
-    ids, counts = np.unique(owner, return_counts=True)
-    return pa.table({"id": pa.array(ids, pa.int64()), "shared": pa.array(counts, pa.int64())})
+def _gather_shared(table: pa.Table) -> pa.Table:
+    found = read_answers(table["n"].to_pylist(), table["payload"].to_pylist())
+    return pa.Table.from_batches([batch_of(list(positions_by_owner(*found)), "id long, shared binary")])
 
 
 def shared_shingles(sets: DataFrame, buckets: int) -> DataFrame:
-    """`id, shared`: how many shingles of each set another set has too."""
+    """`id, shared`: which shingles of each set another set has too, as 32-bit positions in the set."""
     sent = sets.select("id", "shingles").mapInArrow(_send_sets(buckets), SENT)
     answers = meet(sent, _in_two_sets, 5, lambda doc_id: doc_id % buckets)
-    return answers.groupBy("target").applyInArrow(_count_shared, "id long, shared long")
+    return answers.groupBy("target").applyInArrow(_gather_shared, "id long, shared binary")
+
+
+def _one_row_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each shared shingle of `id, component, n, shared, shingles`."""
+    for batch in batches:
+        sets = [np.frombuffer(x.as_buffer(), np.uint64)[np.frombuffer(at.as_buffer(), np.uint32)] for at, x in zip(batch.column(3), batch.column(4))]
+        rows = pa.array(np.repeat(np.arange(len(sets)), [len(x) for x in sets]))
+        values = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
+        yield pa.RecordBatch.from_arrays([*[batch.column(i).take(rows) for i in range(3)], pa.array(values.view(np.int64))], ["id", "component", "n", "shingle"])
 
 
 def _size_class(n: Column) -> Column:
-    return F.floor(F.log(F.greatest(n, F.lit(1.0))) / np.log(1.05))
+    return F.floor(F.log(F.greatest(n, F.lit(1.0))) / np.log(1.1))
+
+
+def _open_pairs(texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs `a, b` of different components that may be linked; `texts` has `id, component, n, shared, shingles`."""
+    rows = stored(texts.mapInArrow(_one_row_each, "id long, component long, n long, shingle long"), "open-shingles")
+    # Shingles of one component only are common to no pair in question.
+    known = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    ranked = rows.join(known.select("shingle", "texts"), "shingle").groupBy("id", "component", "n").agg(F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("ranked"))
+    # Linked texts share `percent` of n shingles or more, so the first common one leaves as many from it on.
+    leading = F.size("ranked") - F.ceil(F.col("n") * percent / 100) + 1
+    posts = ranked.where(leading > 0).select("id", "component", "n", F.size("ranked").alias("size"), F.posexplode(F.slice("ranked", F.lit(1), leading.cast("int"))))
+    posts = stored(posts.select("id", "component", "n", F.col("col.shingle").alias("shingle"), (F.col("size") - F.col("pos")).alias("left")), "leading-shingles")
+    by_group = posts.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("members"))
+    mains = by_group.groupBy("shingle").agg(F.max(F.struct("members", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts"))
+    # With c common of n and m shingles, c / (n + m - c) >= p means c >= (n + m) * p / (1 + p).
+    smallest = F.col("n") * percent / 100 - 1e-6
+    largest = F.least(F.col("n") * 100 / percent, F.col("left") * (100 + percent) / percent - F.col("n")) + 1e-6
+    posts = posts.join(mains.where("parts > 1").drop("parts"), "shingle").where(largest >= smallest)
+    posts = posts.withColumns({"own": _size_class(F.col("n")), "other": F.explode(F.sequence(_size_class(smallest), _size_class(largest)))})
+    posts = stored(posts, "posts")
+    apart = posts.where("component != main").select(*[F.col(c).alias(f"_{c}") for c in posts.columns])
+    meets = (F.col("shingle") == F.col("_shingle")) & (F.col("own") == F.col("_other")) & (F.col("other") == F.col("_own"))
+    fits = F.least("left", "_left") * (100 + percent) >= (F.col("n") + F.col("_n")) * percent
+    found = posts.join(apart, meets & fits & (F.col("component") != F.col("_component")))
+    return found.select(F.least("id", "_id").alias("a"), F.greatest("id", "_id").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -201,26 +236,14 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80) -
     links = stored(_confirmed(pairs, sets, percent), "links")
     found = link_components(links).select(F.col("node").alias("id"), "component")
 
-    # Members that a list's main group has not taken in yet: only other texts of
-    # fitting size, with enough shared shingles on both sides, can be linked to them.
+    # Only texts that share enough shingles with any others can have links that are not found yet.
     shared = shared_shingles(sets, bucket_count(docs))
     known = candidates.join(shared, "id").join(classes.select("id", F.col("n_shingles").alias("n")), "id").join(found, "id", "left")
-    known = stored(known.where(F.col("shared") * 100 >= F.col("n") * percent).select("id", "n", "shared", F.coalesce("component", "id").alias("component"), "lists"), "linkable")
-    posted = known.select("id", "n", "shared", "component", F.explode("lists").alias("list"))
-    by_group = posted.groupBy("list", "component").agg(F.count(F.lit(1)).alias("members"))
-    mains = by_group.groupBy("list").agg(F.max(F.struct("members", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts"))
-    mains = stored(mains.where("parts > 1").select("list", "main"), "split-lists")
-    posted = posted.join(mains, "list")
-    # With c common of n and m shingles, c / (n + m - c) >= p means c >= (n + m) * p / (1 + p).
-    ratio = percent / (100 + percent)
-    largest = F.least(F.col("n") * 100 / percent, F.col("shared") / ratio - F.col("n"))
-    apart = posted.where("component != main").select(
-        *[F.col(c).alias(f"_{c}") for c in ("id", "n", "shared", "component", "list")],
-        F.explode(F.sequence(_size_class(F.col("n") * percent / 100), F.greatest(_size_class(largest), _size_class(F.col("n") * percent / 100)))).alias("_class"),
-    )
-    fits = (F.least("shared", "_shared") + 1e-6 >= (F.col("n") + F.col("_n")) * ratio) & (F.col("component") != F.col("_component"))
-    rest = apart.join(posted.withColumn("class", _size_class(F.col("n"))), (F.col("list") == F.col("_list")) & (F.col("class") == F.col("_class")) & fits)
-    rest = stored(rest.select(F.least("id", "_id").alias("a"), F.greatest("id", "_id").alias("b")).distinct(), "open-pairs")
+    known = stored(known.where(F.octet_length("shared") / 4 * 100 >= F.col("n") * percent).select("id", F.coalesce("component", "id").alias("component"), "n", "shared", "lists"), "linkable")
+    posted = known.select("id", "component", F.explode("lists").alias("list"))
+    split = posted.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    texts = known.drop("lists").join(posted.join(split, "list").select("id").distinct(), "id").join(sets.select("id", "shingles"), "id")
+    rest = stored(_open_pairs(texts, percent), "open-pairs")
     if not rest.isEmpty():
         found = link_components(links.union(_confirmed(rest, sets, percent))).select(F.col("node").alias("id"), "component")
 
