@@ -3,6 +3,7 @@
     python -m rawtally JOB INPUT OUTPUT [--intermediate DIR] [--num-files N]
                        [--mode error|overwrite] [--on-error fail|skip]
                        [--dialect raw|csv] [--input-format text|landing]
+                       [--rejects DIR]
 
 INPUT is a folder (or file) of raw text files, or with
 `--input-format landing` a Parquet landing table with `path, offset, line`
@@ -12,6 +13,9 @@ two-step jobs (top_weapon_by_state, symbol_entropy) write their counts to
 `--intermediate` first and rank or normalise them only when that step
 succeeded.  Spark publishes each folder only after all its tasks finish,
 so a re-run after a failure writes the same output.
+
+With `--rejects DIR`, fatalities_by_state also writes the lines it skips, as
+Parquet with `path, offset, line, reason`.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rawtally.plans import incidents, listings, sequences, text, weather
+from rawtally.plans import incidents, listings, quality, sequences, text, weather
 from rawtally.session import build_session
 from rawtally.sources import read_symbol_counts, read_text_lines, read_weapon_counts, write_report
 from rawtally.sources.reports import has_content
@@ -109,6 +113,12 @@ def run_job(spark: SparkSession, args: argparse.Namespace) -> None:
         terms = sequences.entropy_terms(read_symbol_counts(spark, args.intermediate))
         write_report(terms, args.output, ["symbol"], ["entropy"], args.num_files, args.mode)
         return
+    if args.rejects:
+        if args.job != "fatalities_by_state":
+            raise SystemExit("--rejects works with fatalities_by_state only")
+        # Rejects that a stopped run has finished are kept.
+        if args.mode == "overwrite" or not has_content(spark, args.rejects):
+            quality.incident_rejects(lines).write.mode("overwrite" if args.mode == "overwrite" else "append").parquet(args.rejects)
     job = JOBS[args.job]
     kwargs = {name: getattr(args, name) for name in job.options}
     result = job.run(lines, **kwargs)
@@ -121,6 +131,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("input")
     p.add_argument("output")
     p.add_argument("--intermediate")
+    p.add_argument("--rejects")
     p.add_argument("--num-files", type=int, default=1)
     p.add_argument("--mode", choices=("error", "overwrite"), default="error")
     p.add_argument("--on-error", choices=("fail", "skip"), default="fail")

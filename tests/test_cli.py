@@ -49,6 +49,13 @@ def test_count_job_writes_report_and_respects_mode(spark, incident_folder):
     assert [r["line"] for r in read_report_files(spark, out).collect()] == ["Ohio\t2"]
 
 
+def test_fatality_job_writes_the_lines_it_skips(spark, incident_folder):
+    out, rejects = work_dir(spark, "cli-out"), work_dir(spark, "cli-rejects")
+    run_job(spark, _args(job="fatalities_by_state", input=incident_folder, output=out, rejects=rejects))
+    skipped = spark.read.parquet(rejects).collect()
+    assert any(r["line"].startswith("x3,") for r in skipped) and all(r["reason"] for r in skipped)
+
+
 def test_two_step_job_uses_intermediate_folder(spark, incident_folder):
     out, mid = work_dir(spark, "cli-top"), work_dir(spark, "cli-mid")
     run_job(spark, _args(job="top_weapon_by_state", input=incident_folder, output=out, intermediate=mid))
