@@ -7,9 +7,10 @@ It learns with noise-contrastive estimation from windows spread evenly over
 all training texts.  Within a symbol, words are as likely as their counts
 say, and those counts come from all training texts.
 
-Word counts have no bound, so they are not sent to the documents.  Instead
-each document's words meet the counts in the buckets of `meeting`, which
-answer with sums for each document.
+Word counts have no bound, so only those of common tokens are sent to the
+documents.  The other words of each document meet their counts in the buckets
+of `meeting`, which answer with sums for each document.  So no bucket gets an
+entry for each document of the corpus.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rawtally.llm.meeting import SENT, Entries, batch_of, bucket_count, groups, pack_column, read_entries, send, unpack_column
-from rawtally.llm.words import LOWER, find_words, mix, of_text, sums_by_text, text_slices, word_hashes
+from rawtally.llm.words import LOWER, find_words, mix, of_text, sorted_runs, sums_by_text, text_slices, word_hashes
 from rawtally.storage import stored
 
 SYMBOLS = 256
@@ -34,6 +35,24 @@ HASH_BYTES = 7
 UNSEEN = 0.1
 TOTALS = -1
 TOKENS_AT_ONCE = 1 << 14
+#: A token is common if it occurs more than RARE times, and more often than the corpus has bytes / COMMON_BYTES.
+#: A word takes two bytes or more, so there are at most about COMMON_BYTES / 2 of them in any corpus.
+RARE = 8
+COMMON_BYTES = 1 << 19
+
+
+class CommonTokens(NamedTuple):
+    """Hashes in order, and how often training texts have each."""
+
+    hash: np.ndarray
+    count: np.ndarray
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each hash, and whether it is there."""
+        if not len(self.hash):
+            return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+        place = np.minimum(np.searchsorted(self.hash, hashes), len(self.hash) - 1)
+        return place, self.hash[place] == hashes
 
 
 class SymbolModel(NamedTuple):
@@ -140,14 +159,58 @@ def symbol_chances(model: SymbolModel, symbols: np.ndarray, first: np.ndarray) -
     return result
 
 
-def _send_words(buckets: int):
-    """Each document's distinct tokens; their number in the document takes the place of a position."""
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often some texts have each token, and how often those of them that train."""
+    for batch in batches:
+        trains = batch.column(2).to_numpy(zero_copy_only=False)
+        for part in text_slices(batch.column(1), 1 << 22):
+            hashes, _, first = tokens(part.data, part.bounds)
+            distinct, n = sorted_runs(hashes)
+            trained = np.zeros(len(distinct), np.int64)
+            again, times = sorted_runs(hashes[np.repeat(trains[part.row : part.row + len(first) - 1].astype(bool), np.diff(first))])
+            trained[np.searchsorted(distinct, again)] = times
+            yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(n), pa.array(trained)], ["hash", "n", "trained"])
+
+
+def common_tokens(rows: DataFrame) -> CommonTokens:
+    """The tokens of `rows` (`doc_id, text, _trains`) that are too frequent to gather in one bucket."""
+    size = rows.select(F.sum(F.octet_length("text"))).first()[0] or 0
+    counts = rows.mapInArrow(_count_tokens, "hash long, n long, trained long").groupBy("hash").agg(F.sum("n").alias("n"), F.sum("trained").alias("trained"))
+    found = counts.where(F.col("n") > max(RARE, size // COMMON_BYTES)).select("hash", "trained").toArrow()
+    hashes = found["hash"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    return CommonTokens(hashes[order], found["trained"].to_numpy()[order].astype(np.float64))
+
+
+def _sums(owner: np.ndarray, known: np.ndarray, counted: np.ndarray, buckets: int) -> Iterator[tuple[int, int, bytes]]:
+    """Sums of documents, one row for each group of documents."""
+    order = np.argsort(owner % buckets, kind="stable")
+    edge = np.append(groups((owner % buckets)[order])[0], len(owner))
+    for a, b in zip(edge[:-1], edge[1:]):
+        at = order[a:b]
+        yield int(owner[at[0]] % buckets), len(at), pack_column(owner[at]) + pack_column(known[at].astype(np.uint32)) + counted[at].astype(np.float32).tobytes()
+
+
+def _send_words(buckets: int, shared_common):
+    """Each document's sums over common tokens, and its other distinct tokens.
+
+    The number of a token in the document takes the place of a position.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = shared_common.value
+        weight = np.log10(common.count + UNSEEN)
+        sums = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         for batch in batches:
             ids, trains = batch.column(0).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
             for part in text_slices(batch.column(1), 1 << 22):
                 hashes, _, first = tokens(part.data, part.bounds)
+                place, is_common = common.find(hashes)
+                known, counted = np.zeros(len(hashes), np.int64), np.zeros(len(hashes))
+                known[is_common] = common.count[place[is_common]] > 0
+                counted[is_common] = weight[place[is_common]]
+                sums.append((ids[part.row : part.row + len(first) - 1].astype(np.int64), sums_by_text(known, first), sums_by_text(counted, first)))
+                hashes, first = hashes[~is_common], first - np.append(0, np.cumsum(is_common))[first]
                 found, counts, owner = [], [], []
                 for i, (a, b) in enumerate(zip(first[:-1], first[1:])):
                     mine = np.sort(hashes[a:b])
@@ -158,6 +221,7 @@ def _send_words(buckets: int):
                 owner = np.concatenate(owner)
                 entries = Entries(ids[owner].astype(np.int64), np.concatenate(counts), np.concatenate(found), trains[owner].astype(bool))
                 yield batch_of(list(send(entries, buckets, HASH_BYTES)), SENT)
+        yield batch_of([(-1 - row[0], *row) for row in _sums(*map(np.concatenate, zip(*sums)), buckets)], SENT)
 
     return run
 
@@ -166,20 +230,17 @@ def _count_words(buckets: int):
     """Sums over the words of one bucket, for groups of documents; and the bucket's totals for each symbol."""
 
     def run(table: pa.Table) -> pa.Table:
+        if table["bucket"][0].as_py() < 0:
+            return table.select(["target", "n", "payload"])
         entries = read_entries(table, HASH_BYTES)
         first, group = groups(entries.hash)
         n = entries.position.astype(np.float64)
         count = np.add.reduceat(n * entries.mark, first)
         symbol = (entries.hash[first] & np.uint64(255)).astype(np.int64)
         totals = np.stack([np.bincount(symbol, count, minlength=SYMBOLS), np.bincount(symbol, count > 0, minlength=SYMBOLS)])
-        rows = [(TOTALS, 0, totals.tobytes())]
         owner, place = np.unique(entries.owner, return_inverse=True)
-        sums = np.bincount(place, n * np.log10(count + UNSEEN)[group]), np.bincount(place, n * (count > 0)[group])
-        order = np.argsort(owner % buckets, kind="stable")
-        edge = np.append(groups((owner % buckets)[order])[0], len(owner))
-        for a, b in zip(edge[:-1], edge[1:]):
-            at = order[a:b]
-            rows.append((int(owner[at[0]] % buckets), len(at), pack_column(owner[at]) + pack_column(sums[1][at].astype(np.uint32)) + sums[0][at].astype(np.float32).tobytes()))
+        sums = np.bincount(place, n * (count > 0)[group]), np.bincount(place, n * np.log10(count + UNSEEN)[group])
+        rows = [(TOTALS, 0, totals.tobytes()), *_sums(owner, *sums, buckets)]
         return pa.Table.from_batches([batch_of(rows, "target long, n long, payload binary")])
 
     return run
@@ -224,9 +285,11 @@ def score_texts(docs: DataFrame, trains: Column, most_windows: int = 400_000) ->
     context = docs.sparkSession.sparkContext
     buckets = bucket_count(docs)
     rows = docs.select("doc_id", "text", F.coalesce(trains, F.lit(False)).alias("_trains")).where("doc_id is not null")
-    counted = rows.mapInArrow(_send_words(buckets), SENT).groupBy("bucket").applyInArrow(_count_words(buckets), "target long, n long, payload binary")
+    common = common_tokens(rows)
+    counted = rows.mapInArrow(_send_words(buckets, context.broadcast(common)), SENT).groupBy("bucket").applyInArrow(_count_words(buckets), "target long, n long, payload binary")
     counted = stored(counted, "word-sums")
-    totals = np.zeros((2, SYMBOLS))
+    symbol = (common.hash & np.uint64(255)).astype(np.int64)
+    totals = np.stack([np.bincount(symbol, common.count, minlength=SYMBOLS), np.bincount(symbol, common.count > 0, minlength=SYMBOLS)]).astype(np.float64)
     for row in counted.where(F.col("target") == TOTALS).select("payload").toLocalIterator():
         totals += np.frombuffer(row["payload"], np.float64).reshape(2, SYMBOLS)
     words, distinct = totals.sum(axis=1)
