@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rawtally.llm import language, language_model, leaks, mixing, near_duplicates, quality, quality_rules, repeated_lines, repeated_passages, toxicity
+from rawtally.llm import language, language_model, leaks, manifest, mixing, near_duplicates, quality, quality_rules, repeated_lines, repeated_passages, toxicity
 from rawtally.llm.labels import fold, training_sample
 
 #: Most labelled documents that one classifier learns from.
@@ -106,3 +106,14 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely a language model finds each text, learned from nine tenths of them."""
     scores = language_model.score_texts(read_documents(spark, tables_dir), fold(10) != 0)
     return scores.withColumn("held_out", fold(10) == 0)
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Merkle proof for each document, tried on a copy of which every second document lost its line breaks."""
+    names = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = read_documents(spark, tables_dir).select(*names)
+    lossy = F.when(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(2)) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", manifest.leaf_hash(*map(F.col, names)).alias("leaf"), manifest.leaf_hash(*map(F.col, names[:-1]), lossy).alias("copied"))
+    proofs = manifest.with_proofs(leaves, F.col("leaf"), F.col("source"), [F.col("doc_id")])
+    found = proofs.select("row.doc_id", "leaf", "subroot", "root", manifest.proof_hash(F.col("proof")).alias("proof_sha256"), manifest.folded_root(F.col("row.copied"), F.col("proof")).alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
