@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rawtally.llm import language, language_model, leaks, manifest, mixing, near_duplicates, quality, quality_rules, repeated_lines, repeated_passages, toxicity
+from rawtally.llm import fingerprints, language, language_model, leaks, manifest, mixing, near_duplicates, quality, quality_rules, repeated_lines, repeated_passages, toxicity
 from rawtally.llm.labels import fold, training_sample
 
 #: Most labelled documents that one classifier learns from.
@@ -117,3 +117,9 @@ def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
     proofs = manifest.with_proofs(leaves, F.col("leaf"), F.col("source"), [F.col("doc_id")])
     found = proofs.select("row.doc_id", "leaf", "subroot", "root", manifest.proof_hash(F.col("proof")).alias("proof_sha256"), manifest.folded_root(F.col("row.copied"), F.col("proof")).alias("folded_root"))
     return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def near_copies_by_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in three bits or fewer."""
+    found = fingerprints.groups_by_fingerprint(read_documents(spark, tables_dir))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
