@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rawtally.llm import fingerprints, language, language_model, leaks, manifest, mixing, near_duplicates, quality, quality_rules, repeated_lines, repeated_passages, toxicity
+from rawtally.llm import fingerprints, language, language_model, leaks, manifest, mixing, near_duplicates, quality, quality_rules, repeated_lines, repeated_passages, token_alignment, toxicity
 from rawtally.llm.labels import fold, training_sample
 
 #: Most labelled documents that one classifier learns from.
@@ -123,3 +125,9 @@ def near_copies_by_fingerprint(spark: SparkSession, tables_dir: str) -> DataFram
     """Groups of documents whose fingerprints differ in three bits or fewer."""
     found = fingerprints.groups_by_fingerprint(read_documents(spark, tables_dir))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers cover each text, and which links between their vocabularies are usual."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokens(read_documents(spark, tables_dir), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
