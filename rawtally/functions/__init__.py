@@ -2,17 +2,21 @@
 packed-list values, gender labels, word and code-point tokenisation."""
 
 from rawtally.functions.columns import (
+    GENDERS,
     WORD_PATTERN,
     casefold,
     code_points,
     count_ascii,
     csv_field_count,
     csv_fields,
+    first_label,
     gender_labels,
     has_even_quotes,
     is_digits_int32,
     is_int32,
     jtrim,
+    list_labels,
+    packed_entries,
     packed_values,
     parses_decimal,
     quote_count,
@@ -27,17 +31,21 @@ from rawtally.functions.columns import (
 )
 
 __all__ = [
+    "GENDERS",
     "WORD_PATTERN",
     "casefold",
     "code_points",
     "count_ascii",
     "csv_field_count",
     "csv_fields",
+    "first_label",
     "gender_labels",
     "has_even_quotes",
     "is_digits_int32",
     "is_int32",
     "jtrim",
+    "list_labels",
+    "packed_entries",
     "packed_values",
     "parses_decimal",
     "quote_count",

@@ -6,6 +6,8 @@ whole-stage code generation and never call back into Python.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -132,34 +134,56 @@ def csv_field_count(line: Column | str) -> Column:
     return (count_ascii(outside, ",") + 1).cast("int")
 
 
-def packed_values(c: Column | str) -> Column:
-    """Values of a packed list such as `0::Handgun||1::Rifle`.
+def _packed_parts(c: Column | str) -> Column:
+    """The entries of a packed list that hold a value, each split into its parts.
 
-    Entries are split on '||' and then on '::'.  An entry gives its second
-    part when that part is non-empty and every later part is empty, so `0::`
-    and `0::a::b` give nothing while `::x` and `0::x::` give `x`.
+    Entries are split on '||' and then on '::'.  An entry holds a value when
+    its second part is non-empty and every later part is empty, so `0::` and
+    `0::a::b` give nothing while `::x` and `0::x::` give `x`.
     """
     entries = F.transform(F.split(col_of(c), r"\|\|", -1), lambda e: F.split(e, "::", -1))
-    kept = F.filter(
+    return F.filter(
         entries,
         lambda p: F.coalesce(F.get(p, 1) != "", F.lit(False))
         & F.forall(F.slice(p, 3, F.greatest(F.size(p) - 2, F.lit(0))), lambda x: x == ""),
     )
-    return F.transform(kept, lambda p: F.get(p, 1))
 
 
-def gender_labels(c: Column | str) -> Column:
-    """Label each '||' piece 'Male' or 'Female' by substring; drop the rest.
+def packed_values(c: Column | str) -> Column:
+    """Values of a packed list such as `0::Handgun||1::Rifle`."""
+    return F.transform(_packed_parts(c), lambda p: F.get(p, 1))
 
-    'Male' is tested first, and matching is case-sensitive, so 'Female'
-    (which does not contain 'Male') is recognised on its own.
+
+def packed_entries(c: Column | str) -> Column:
+    """`idx, value` of a packed list's entries, trimmed; never NULL.
+
+    Entries whose index is not made of digits, or beyond 32 bits, are left out.
     """
-    pieces = F.split(col_of(c), r"\|\|", -1)
-    labels = F.transform(
-        pieces,
-        lambda p: F.when(p.contains("Male"), F.lit("Male")).when(p.contains("Female"), F.lit("Female")),
+    entries = F.transform(
+        _packed_parts(c),
+        lambda p: F.struct(F.when(is_digits_int32(jtrim(F.get(p, 0))), jtrim(F.get(p, 0)).try_cast("int")).alias("idx"), jtrim(F.get(p, 1)).alias("value")),
     )
-    return F.filter(labels, lambda x: x.isNotNull())
+    return F.coalesce(F.filter(entries, lambda e: e["idx"].isNotNull()), F.array().cast("array<struct<idx: int, value: string>>"))
+
+
+def first_label(text: Column | str, labels: Sequence[str]) -> Column:
+    """The first of `labels` that the text contains (case matters), or NULL."""
+    return F.coalesce(*[F.when(col_of(text).contains(label), F.lit(label)) for label in labels])
+
+
+def list_labels(c: Column | str, labels: Sequence[str]) -> Column:
+    """The label of each '||' piece that contains one; earlier labels come before later ones."""
+    found = F.transform(F.split(col_of(c), r"\|\|", -1), lambda piece: first_label(piece, labels))
+    return F.filter(found, lambda label: label.isNotNull())
+
+
+# 'Female' does not contain 'Male', so both are recognised on their own.
+GENDERS = ("Male", "Female")
+
+
+def gender_labels(c: Column | str) -> Column:
+    """'Male' or 'Female' for each piece of a packed list that names one."""
+    return list_labels(c, GENDERS)
 
 
 # Words are maximal runs of ASCII letters and hyphens, found after full

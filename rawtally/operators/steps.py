@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rawtally.functions import code_points, gender_labels, is_int32, jtrim, packed_values
+from rawtally.functions import GENDERS, code_points, is_int32, jtrim, list_labels, packed_values
 from rawtally.operators.ranking import with_group_total
 
 # Substrings that mark a weapon list shifted in from another column.
@@ -70,9 +70,9 @@ def explode_packed(df: DataFrame, col: Column | str, alias: str) -> DataFrame:
     return df.withColumn(alias, F.explode(packed_values(_col(col))))
 
 
-def explode_labels(df: DataFrame, col: Column | str, alias: str) -> DataFrame:
-    """One row per '||' piece labelled 'Male' or 'Female' by substring."""
-    return df.withColumn(alias, F.explode(gender_labels(_col(col))))
+def explode_labels(df: DataFrame, col: Column | str, alias: str, labels: Sequence[str] = GENDERS) -> DataFrame:
+    """One row per '||' piece that contains a label; a piece with several gets the first of `labels`."""
+    return df.withColumn(alias, F.explode(list_labels(_col(col), labels)))
 
 
 def explode_tokens(df: DataFrame, col: Column | str, alias: str, pattern: str = r"[A-Za-z-]+") -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rawtally.functions import casefold, to_decimal
 from rawtally.operators.latest import latest_per_key, newest_first_order
 from rawtally.sources.listings import clean_price, listing_records, read_listings
 
@@ -95,3 +96,37 @@ def price_stats_by_state_bedrooms(lines: DataFrame) -> DataFrame:
             F.max("price").alias("max_price"),
         )
     )
+
+
+def comparable_listing_prices(lines: DataFrame, most_apart: int = 50) -> DataFrame:
+    """Each listing's current price beside the mean price of similar apartments.
+
+    Two listings are comparable if they have the same state and bedrooms and
+    areas at most `most_apart` square feet apart.
+
+    Listings are first counted per exact area.  Areas are cut into cells as
+    wide as the limit, and each area is judged within its own cell and the two
+    beside it: those up to the limit above it, plus those up to the limit
+    below it, minus all of them, are the ones within reach on both sides.  So
+    no two listings are ever paired, and no task gets a whole state.
+    """
+    price = clean_price(F.col("price_text"))
+    current = listings_current(lines, with_details=True).select(
+        "listing_id", price.alias("price"), casefold("state").alias("_state"), "bedrooms", to_decimal("area_sqft").alias("_area")
+    )
+    current = current.where(F.col("price").isNotNull() & F.col("_area").isNotNull() & (F.col("_state") != "") & (F.col("bedrooms") != ""))
+    kind = ["_state", "bedrooms", "_area"]
+    areas = current.groupBy(*kind).agg(F.count(F.lit(1)).alias("_n"), F.sum("price").alias("_total"))
+    cell = F.floor(F.col("_area") / most_apart)
+    near = areas.select("*", cell.alias("_own"), F.explode(F.array(cell - 1, cell, cell + 1)).alias("_cell"))
+    around = Window.partitionBy("_state", "bedrooms", "_cell")
+
+    def within_reach(value: str) -> Column:
+        up, down = (around.orderBy(order).rangeBetween(Window.unboundedPreceding, most_apart) for order in (F.col("_area").asc(), F.col("_area").desc()))
+        return F.sum(value).over(up) + F.sum(value).over(down) - F.sum(value).over(around)
+
+    reach = near.select(*kind, "_own", "_cell", within_reach("_n").alias("_n"), within_reach("_total").alias("_total")).where(F.col("_own") == F.col("_cell"))
+    others = F.col("_n") - 1
+    return current.join(reach, kind).select(
+        "listing_id", "price", others.alias("n_comparables"), F.when(others > 0, (F.col("_total") - F.col("price")) / others).alias("comparable_price")
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rawtally.functions import words
 from rawtally.operators.once import compute_once
 from rawtally.operators.ranking import top_k
+from rawtally.storage import stored
 
 
 def word_tokens(lines: DataFrame, *keep: str) -> DataFrame:
@@ -36,6 +37,19 @@ def word_count_by_file(lines: DataFrame) -> DataFrame:
     return word_tokens(lines, "path").groupBy("path", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def word_relevance_by_file(lines: DataFrame) -> DataFrame:
+    """How characteristic each word is of each file: its count there times ln(files / files with the word).
+
+    The counts feed both sides of the join, so they are computed once and kept
+    in the checkpoint folder.
+    """
+    counts = stored(word_count_by_file(lines), "words-by-file")
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    total = lines.select("path").distinct().agg(F.count(F.lit(1)).alias("_all"))
+    files = files.crossJoin(F.broadcast(total)).select("word", "n_files", F.log(F.col("_all") / F.col("n_files")).alias("_weight"))
+    return counts.join(files, "word").select("path", "word", "n", "n_files", (F.col("n") * F.col("_weight")).alias("score"))
+
+
 def word_line_frequency(lines: DataFrame) -> DataFrame:
     """Lines and files containing each word.
 

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rawtally.plans import estimates, history, incidents, listings, merge, models, quality, sequences, text, weather
+from rawtally.plans import estimates, history, incident_table as typed, incidents, kmers, listings, merge, models, quality, reconciliation, sequences, text, weather
 from rawtally.session import work_dir
+from rawtally.storage import stored
 from rawtally import sources
 from rawtally.sources import read_landing_table, read_report_files, read_symbol_counts, read_weapon_counts, write_report
 
@@ -368,3 +369,47 @@ def listing_price_changes(spark, tables_dir):
 def price_stats_by_state_bedrooms(spark, tables_dir):
     return listings.price_stats_by_state_bedrooms(listing_table(spark, tables_dir))
 
+
+def comparable_listing_prices(spark, tables_dir):
+    return listings.comparable_listing_prices(listing_table(spark, tables_dir))
+
+
+# --- typed incidents, their history and the agencies' reports ----------------------
+
+
+def agency_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_landing_table(spark, tables_dir, "agency_lines")
+
+
+def incident_table_load(spark, tables_dir):
+    """Load the typed incident table into a new store and read it back."""
+    store = work_dir(spark, "incident-store")
+    typed.load_incident_table(incident_table(spark, tables_dir), store)
+    return typed.loaded_tables(spark, store)[0]
+
+
+def incident_history(spark, tables_dir):
+    return history.incident_history(incident_table(spark, tables_dir))
+
+
+def participant_outcomes_by_state(spark, tables_dir):
+    return typed.participant_outcomes_by_state(typed.typed_incidents(incident_table(spark, tables_dir)))
+
+
+def incident_surges_by_state(spark, tables_dir):
+    return typed.incident_surges_by_state(stored(typed.typed_incidents(incident_table(spark, tables_dir)).select("state", "date"), "incident-dates"))
+
+
+def fatality_reconciliation(spark, tables_dir):
+    return reconciliation.fatality_reconciliation(incident_table(spark, tables_dir), agency_table(spark, tables_dir))
+
+
+# --- words and sequences -----------------------------------------------------------
+
+
+def word_relevance_by_file(spark, tables_dir):
+    return text.word_relevance_by_file(prose_table(spark, tables_dir))
+
+
+def kmer_counts(spark, tables_dir):
+    return kmers.kmer_counts(sequence_table(spark, tables_dir))

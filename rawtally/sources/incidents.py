@@ -22,10 +22,13 @@ INCIDENT_POSITIONS = {
     "city_or_county": 3,
     "address": 4,
     "n_killed": 5,
+    "n_injured": 6,
     "gun_stolen": 11,
     "gun_type": 12,
     "participant_age": 19,
+    "participant_status": 21,
     "participant_gender": 22,
+    "participant_type": 23,
 }
 
 # The fields `read_incidents_raw` and `read_incidents_csv` expose.

@@ -32,16 +32,17 @@ LISTING_POSITIONS = {
 }
 
 
-def listing_status(lines: DataFrame) -> DataFrame:
+def listing_status(lines: DataFrame, positions: dict[str, int] | None = None) -> DataFrame:
     """Every listing line with `listing_id`, `state`, `price` and `status`.
 
     Trailing commas are removed, then the line is split on every comma.
-    The status is 'short' below 10 fields, 'bad_price' when field 2 is not a
-    decimal number, otherwise 'ok'.
+    The status is 'short' when a field is missing, 'bad_price' when the price
+    is not a decimal number, otherwise 'ok'.
     """
+    pos = positions or LISTING_POSITIONS
     f = F.col("f")
-    width = LISTING_POSITIONS["state"] + 1
-    price_raw = F.get(f, LISTING_POSITIONS["price"])
+    width = max(pos[name] for name in ("listing_id", "price", "state")) + 1
+    price_raw = F.get(f, pos["price"])
     status = (
         F.when(F.size(f) < width, F.lit("short"))
         .when(~parses_decimal(price_raw, allow_nan=False), F.lit("bad_price"))
@@ -54,21 +55,22 @@ def listing_status(lines: DataFrame) -> DataFrame:
             "path",
             "offset",
             "line",
-            F.get(f, LISTING_POSITIONS["listing_id"]).alias("listing_id"),
-            F.when(F.col("status") != "short", F.get(f, LISTING_POSITIONS["state"])).alias("state"),
+            F.get(f, pos["listing_id"]).alias("listing_id"),
+            F.when(F.col("status") != "short", F.get(f, pos["state"])).alias("state"),
             F.when(F.col("status") == "ok", to_decimal(price_raw)).alias("price"),
             "status",
         )
     )
 
 
-def read_listings(lines: DataFrame, on_error: str = "fail") -> DataFrame:
+def read_listings(lines: DataFrame, on_error: str = "fail", positions: dict[str, int] | None = None) -> DataFrame:
     """Parse listing lines into `path, offset, listing_id, state, price, status`.
 
     Short lines are skipped silently under 'fail'; a bad price stops the job.
     'skip' keeps 'ok' lines and 'mark' keeps every line with its status.
+    `positions` says where files have their fields.
     """
-    parsed = listing_status(lines)
+    parsed = listing_status(lines, positions)
     return apply_on_error(parsed, on_error, "listing price", skip_silently=("short",)).select(
         "path", "offset", "listing_id", "state", "price", "status"
     )
@@ -79,19 +81,20 @@ def clean_price(text):
     return to_decimal(jtrim(F.replace(F.replace(text, F.lit("$"), F.lit("")), F.lit(","), F.lit(""))))
 
 
-def listing_records(lines: DataFrame) -> DataFrame:
+def listing_records(lines: DataFrame, positions: dict[str, int] | None = None) -> DataFrame:
     """Listing lines parsed with csv rules, one row per line with an integer id.
 
     Fields are trimmed; a field past the end of the line is NULL.
     """
+    pos = positions or LISTING_POSITIONS
     f = F.col("f")
 
     def field(name: str):
-        return jtrim(F.get(f, LISTING_POSITIONS[name]))
+        return jtrim(F.get(f, pos[name]))
 
     return (
         compute_once(lines.where(has_even_quotes("line")), "f", csv_fields("line"))
-        .withColumn("listing_id", to_int64(jtrim(F.get(f, 0))))
+        .withColumn("listing_id", to_int64(field("listing_id")))
         .where(F.col("listing_id").isNotNull())
         .select(
             "listing_id",

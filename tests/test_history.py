@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rawtally import queries
 from rawtally.operators.components import connected_components
-from rawtally.plans.history import incident_records
+from rawtally.plans.history import incident_history, incident_records
 from rawtally.plans.listings import listing_price_changes
 from rawtally.plans.merge import incident_incremental_merge, pending_files, write_part
 from rawtally.session import work_dir
@@ -128,3 +128,21 @@ def test_latest_listing_snapshot_breaks_ties_by_path_then_offset(spark):
     b = landing(spark, ["1,t,120,USD,3,1,500,addr,c,BB"], path="s/b.csv", ingested_at=None)
     [row] = listings_current(a.unionByName(b)).collect()
     assert (row["price_text"], row["state"], row["n_snapshots"]) == ("150", "AA", 3)
+
+
+def test_history_opens_a_run_only_for_changes(spark):
+    import datetime as dt
+
+    # Made-up deliveries: a repeat in the same month, one in a later month, a change, and the old value again.
+    days = [None, dt.datetime(2024, 1, 3), dt.datetime(2024, 1, 9), dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 2), dt.datetime(2024, 5, 1)]
+    killed = ["0", "0", "0", "0", "1", "0"]
+    rows = [(f"f{i}", 0, f" 5 ,2024-01-01,Ohio,Akron,,{n},2", day) for i, (n, day) in enumerate(zip(killed, days))]
+    lines = spark.createDataFrame(rows[::-1], "path string, offset bigint, line string, ingested_at timestamp_ntz")
+    found = rows_of(incident_history(lines), "incident_id", "version_no", "n_killed", "n_injured", "valid_from", "valid_to", "is_current")
+    assert found == [(5, 1, "0", "2", None, days[4], False), (5, 2, "1", "2", days[4], days[5], False), (5, 3, "0", "2", days[5], None, True)]
+
+
+def test_current_history_equals_the_latest_versions(spark, sf001):
+    shared = ["incident_id", "date", "state", "city_or_county", "n_killed"]
+    current = queries.incident_history(spark, sf001).where("is_current")
+    assert rows_of(current, *shared) == rows_of(queries.incidents_latest_version(spark, sf001), *shared)

@@ -12,7 +12,7 @@ from rawtally import queries
 from rawtally.plans.reference_sql import reference_sql
 from tests.conftest import tables_dir
 
-TABLES = ("incident_lines", "weather_lines", "listing_lines", "prose_lines", "sequence_lines")
+TABLES = ("incident_lines", "agency_lines", "weather_lines", "listing_lines", "prose_lines", "sequence_lines")
 
 
 def _norm(rows):
