@@ -3,19 +3,23 @@
     python -m rawtally JOB INPUT OUTPUT [--intermediate DIR] [--num-files N]
                        [--mode error|overwrite] [--on-error fail|skip]
                        [--dialect raw|csv] [--input-format text|landing]
-                       [--rejects DIR]
+                       [--rejects DIR] [--positions NAME=I,...]
 
 INPUT is a folder (or file) of raw text files, or with
 `--input-format landing` a Parquet landing table with `path, offset, line`
 columns.  OUTPUT receives tab-separated report files, sorted by key within
-each file.  An existing OUTPUT is refused unless `--mode overwrite`.  The
-two-step jobs (top_weapon_by_state, symbol_entropy) write their counts to
-`--intermediate` first and rank or normalise them only when that step
-succeeded.  Spark publishes each folder only after all its tasks finish,
-so a re-run after a failure writes the same output.
-
-With `--rejects DIR`, fatalities_by_state also writes the lines it skips, as
-Parquet with `path, offset, line, reason`.
+each file.  An existing OUTPUT is refused unless `--mode overwrite`.
+
+The two-step jobs (top_weapon_by_state, symbol_entropy) write their counts to
+a new `run=...` folder in `--intermediate` first, and make the report from
+those counts only when that step succeeded.  Spark publishes each folder only
+after all its tasks finish, so a re-run after a failure writes the same output.
+
+With `--rejects DIR`, jobs that skip lines or fail on them also write these as
+Parquet with `path, offset, line, reason`, each run to a `run=...` folder of its own.
+
+`--positions` says where files have their fields if not in the usual places,
+for example `state=9,n_killed=3`; positions start at 0.
 """
 
 from __future__ import annotations
@@ -30,7 +34,10 @@ from pyspark.sql import functions as F
 from rawtally.plans import incidents, listings, quality, sequences, text, weather
 from rawtally.session import build_session
 from rawtally.sources import read_symbol_counts, read_text_lines, read_weapon_counts, write_report
-from rawtally.sources.reports import has_content
+from rawtally.sources.incidents import INCIDENT_POSITIONS, in_standard_order
+from rawtally.sources.listings import LISTING_POSITIONS
+from rawtally.sources.reports import has_content, new_run
+from rawtally.sources.weather import WEATHER_POSITIONS
 
 
 @dataclass(frozen=True)
@@ -76,7 +83,33 @@ JOBS: dict[str, Job] = {
     "avg_price_by_state": Job(listings.avg_price_by_state, ("state",), ("avg_price",), ("on_error",)),
 }
 
-CHAINS = ("top_weapon_by_state", "symbol_entropy")
+
+
+@dataclass(frozen=True)
+class Chain:
+    """A job that saves counts first and then makes its report from the saved ones."""
+
+    count: Job
+    read_counts: Callable[[SparkSession, str], DataFrame]
+    finish: Job
+
+
+CHAINS = {
+    "top_weapon_by_state": Chain(
+        JOBS["weapon_count_by_state"], read_weapon_counts, Job(incidents.top_weapon_from_counts, ("state",), ("weapon_type", "n"))
+    ),
+    "symbol_entropy": Chain(JOBS["symbol_count"], read_symbol_counts, Job(sequences.entropy_terms, ("symbol",), ("entropy",))),
+}
+
+# What is not an incident job: readers with positions of their own, and jobs that read whole lines.
+LAYOUTS = {"avg_temperature": WEATHER_POSITIONS, "max_wind_temp_by_month": WEATHER_POSITIONS, "avg_price_by_state": LISTING_POSITIONS}
+NO_FIELDS = ("word_count", "symbol_count", "symbol_entropy")
+
+REJECTS = {
+    "fatalities_by_state": quality.incident_rejects,
+    "max_wind_temp_by_month": quality.weather_rejects,
+    "avg_price_by_state": quality.listing_rejects,
+}
 
 
 def _read(spark: SparkSession, path: str, input_format: str) -> DataFrame:
@@ -90,39 +123,42 @@ def _read(spark: SparkSession, path: str, input_format: str) -> DataFrame:
     raise ValueError("input format must be 'text' or 'landing'")
 
 
+def _positions(text: str) -> dict[str, int]:
+    """Field positions from text such as `state=9,price=2`."""
+    return {name: int(place) for name, place in (item.split("=") for item in text.split(","))}
+
+
 def run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.mode == "error" and has_content(spark, args.output):
         raise FileExistsError(f"{args.output} already has content; use --mode overwrite to replace it")
     lines = _read(spark, args.input, args.input_format)
-    # A finished first step whose second one never ended is used as it is.
-    resumed = args.mode == "error" and bool(args.intermediate) and has_content(spark, args.intermediate)
-    if args.job == "top_weapon_by_state":
-        if not args.intermediate:
-            raise SystemExit("top_weapon_by_state needs --intermediate")
-        counts = incidents.weapon_count_by_state(lines, dialect=args.dialect)
-        if not resumed:
-            write_report(counts, args.intermediate, ["state", "weapon_type"], ["n"], args.num_files, args.mode)
-        top = incidents.top_weapon_from_counts(read_weapon_counts(spark, args.intermediate))
-        write_report(top, args.output, ["state"], ["weapon_type", "n"], args.num_files, args.mode)
-        return
-    if args.job == "symbol_entropy":
+    positions = args.positions
+    if positions:
+        standard = LAYOUTS.get(args.job, INCIDENT_POSITIONS)
+        if args.job in NO_FIELDS or not positions.keys() <= standard.keys():
+            raise SystemExit(f"--positions of {args.job} may name {'nothing' if args.job in NO_FIELDS else ', '.join(standard)}")
+        positions = standard | positions
+        if args.job not in LAYOUTS:
+            lines = in_standard_order(lines, positions, args.dialect)
+    if args.rejects:
+        if args.job not in REJECTS:
+            raise SystemExit(f"--rejects works with {', '.join(REJECTS)}")
+        rejected = REJECTS[args.job](lines, positions) if args.job in LAYOUTS else REJECTS[args.job](lines)
+        rejected.write.parquet(new_run(args.rejects))
+    if args.job in CHAINS:
         if not args.intermediate:
-            raise SystemExit("symbol_entropy needs --intermediate")
-        if not resumed:
-            write_report(sequences.symbol_count(lines), args.intermediate, ["symbol"], ["n"], args.num_files, args.mode)
-        terms = sequences.entropy_terms(read_symbol_counts(spark, args.intermediate))
-        write_report(terms, args.output, ["symbol"], ["entropy"], args.num_files, args.mode)
+            raise SystemExit(f"{args.job} needs --intermediate")
+        chain = CHAINS[args.job]
+        # Each run counts anew and reads its own counts, whatever else the folder holds.
+        counts = new_run(args.intermediate)
+        options = {name: getattr(args, name) for name in chain.count.options}
+        write_report(chain.count.run(lines, **options), counts, chain.count.keys, chain.count.values, args.num_files)
+        result = chain.finish.run(chain.read_counts(spark, counts))
+        write_report(result, args.output, chain.finish.keys, chain.finish.values, args.num_files, args.mode)
         return
-    if args.rejects:
-        if args.job != "fatalities_by_state":
-            raise SystemExit("--rejects works with fatalities_by_state only")
-        # Rejects that a stopped run has finished are kept.
-        if args.mode == "overwrite" or not has_content(spark, args.rejects):
-            quality.incident_rejects(lines).write.mode("overwrite" if args.mode == "overwrite" else "append").parquet(args.rejects)
     job = JOBS[args.job]
-    kwargs = {name: getattr(args, name) for name in job.options}
-    result = job.run(lines, **kwargs)
-    write_report(result, args.output, list(job.keys), list(job.values), args.num_files, args.mode)
+    options = {name: getattr(args, name) for name in job.options} | ({"positions": positions} if args.job in LAYOUTS else {})
+    write_report(job.run(lines, **options), args.output, job.keys, job.values, args.num_files, args.mode)
 
 
 def parser() -> argparse.ArgumentParser:
@@ -132,6 +168,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("output")
     p.add_argument("--intermediate")
     p.add_argument("--rejects")
+    p.add_argument("--positions", type=_positions)
     p.add_argument("--num-files", type=int, default=1)
     p.add_argument("--mode", choices=("error", "overwrite"), default="error")
     p.add_argument("--on-error", choices=("fail", "skip"), default="fail")

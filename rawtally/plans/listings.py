@@ -10,13 +10,13 @@ from rawtally.operators.latest import latest_per_key, newest_first_order
 from rawtally.sources.listings import clean_price, listing_records, read_listings
 
 
-def avg_price_by_state(lines: DataFrame, on_error: str = "fail") -> DataFrame:
+def avg_price_by_state(lines: DataFrame, on_error: str = "fail", positions: dict[str, int] | None = None) -> DataFrame:
     """True mean price per state field as written.
 
     Spark's mean keeps sum and count separately in every partial result,
     so the answer does not depend on how the work is split.
     """
-    return read_listings(lines, on_error=on_error).where(F.col("status") == "ok").groupBy("state").agg(
+    return read_listings(lines, on_error, positions).where(F.col("status") == "ok").groupBy("state").agg(
         F.avg("price").alias("avg_price")
     )
 

@@ -37,19 +37,19 @@ def incident_rejects(lines: DataFrame) -> DataFrame:
     )
 
 
-def weather_rejects(lines: DataFrame) -> DataFrame:
+def weather_rejects(lines: DataFrame, positions: dict[str, int] | None = None) -> DataFrame:
     """Weather lines that would stop the month-maxima job, with the reason."""
     return (
-        weather_status(lines)
+        weather_status(lines, positions)
         .where(F.col("status") != "ok")
         .select("path", "offset", "line", F.col("status").alias("reason"))
     )
 
 
-def listing_rejects(lines: DataFrame) -> DataFrame:
+def listing_rejects(lines: DataFrame, positions: dict[str, int] | None = None) -> DataFrame:
     """Listing lines the price job skips ('short') or fails on ('bad_price')."""
     return (
-        listing_status(lines)
+        listing_status(lines, positions)
         .where(F.col("status") != "ok")
         .select("path", "offset", "line", F.col("status").alias("reason"))
     )

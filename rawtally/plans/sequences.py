@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rawtally.functions import code_points
-from rawtally.sources.sequences import fasta_records, read_sequences, sequence_lines
+from rawtally.sources.sequences import fasta_records, sequence_lines, with_records
 
 TOTAL = "Total"
 
@@ -83,15 +83,29 @@ def entropy_total(lines: DataFrame) -> DataFrame:
     )
 
 
+def line_symbols(line: str = "line") -> Column:
+    """`symbol, n` for each distinct symbol of a line."""
+    text = F.col(line)
+
+    def count(symbol: Column) -> Column:
+        return F.when(symbol == "", 1).otherwise(F.length(text) - F.length(F.replace(text, symbol, F.lit(""))))
+
+    return F.transform(F.array_distinct(code_points(line)), lambda s: F.struct(s.alias("symbol"), count(s).cast("bigint").alias("n")))
+
+
 def entropy_per_record(lines: DataFrame) -> DataFrame:
     """Shannon entropy of each record's symbols; lines before a file's first
-    header are ignored."""
+    header are ignored.
+
+    Symbols are counted within each line before lines find their records, so
+    a few counts per line are shuffled instead of its text.
+    """
     counts = (
-        read_sequences(lines)
+        with_records(lines, line_symbols().alias("symbols"))
         .where(F.col("record_id").isNotNull())
-        .select("path", "record_id", F.explode(code_points("line")).alias("symbol"))
+        .select("path", "record_id", F.inline("symbols"))
         .groupBy("path", "record_id", "symbol")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("n").alias("n"))
     )
     record = Window.partitionBy("path", "record_id")
     p = F.col("n") / F.col("_length")
@@ -115,20 +129,19 @@ def _count_of(chars: str):
 def base_composition_per_record(lines: DataFrame) -> DataFrame:
     """Case-insensitive base counts and GC fraction per record.
 
-    Each line is measured with string functions (no row per character),
-    summed per record, and joined to the header list so that records
-    without sequence lines appear with zero counts.
+    Each line is measured with string functions (no row per character)
+    before it finds its record, summed per record, and joined to the header
+    list so that records without sequence lines appear with zero counts.
     """
-    per_line = read_sequences(lines).where(F.col("record_id").isNotNull()).select(
-        "path",
-        "record_id",
+    per_line = with_records(
+        lines,
         _count_of("Aa").alias("a"),
         _count_of("Cc").alias("c"),
         _count_of("Gg").alias("g"),
         _count_of("Tt").alias("t"),
         _count_of("Nn").alias("nn"),
         F.length("line").alias("len"),
-    )
+    ).where(F.col("record_id").isNotNull())
     sums = per_line.groupBy("path", "record_id").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("a", "c", "g", "t", "nn", "len")]
     )

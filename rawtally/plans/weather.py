@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rawtally.sources.weather import read_weather, weather_temperatures
+from rawtally.sources.weather import WEATHER_POSITIONS, read_weather, weather_temperatures
 
 
-def avg_temperature(lines: DataFrame, on_error: str = "fail") -> DataFrame:
+def avg_temperature(lines: DataFrame, on_error: str = "fail", positions: dict[str, int] | None = None) -> DataFrame:
     """Global mean temperature; NaN readings are missing; no row when none."""
-    temps = weather_temperatures(lines, on_error=on_error).where(F.col("status") == "ok")
+    temps = weather_temperatures(lines, on_error, (positions or WEATHER_POSITIONS)["temp"]).where(F.col("status") == "ok")
     return (
         temps.agg(F.avg("temp").alias("avg_temp"), F.count("temp").alias("_n"))
         .where(F.col("_n") > 0)
@@ -18,9 +18,9 @@ def avg_temperature(lines: DataFrame, on_error: str = "fail") -> DataFrame:
     )
 
 
-def max_wind_temp_by_month(lines: DataFrame, on_error: str = "fail") -> DataFrame:
+def max_wind_temp_by_month(lines: DataFrame, on_error: str = "fail", positions: dict[str, int] | None = None) -> DataFrame:
     """Independent wind and temperature maxima per month label as written."""
-    return read_weather(lines, on_error=on_error).where(F.col("status") == "ok").groupBy("month").agg(
+    return read_weather(lines, on_error, positions).where(F.col("status") == "ok").groupBy("month").agg(
         F.max("wind").alias("max_wind"), F.max("temp").alias("max_temp")
     )
 

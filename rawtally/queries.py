@@ -170,11 +170,13 @@ def incident_rejects(spark, tables_dir):
 
 
 def weather_rejects(spark, tables_dir):
-    return quality.weather_rejects(weather_table(spark, tables_dir))
+    """Write the rejected lines to a quarantine table and read it back."""
+    return stored(quality.weather_rejects(weather_table(spark, tables_dir)), "weather-rejects")
 
 
 def listing_rejects(spark, tables_dir):
-    return quality.listing_rejects(listing_table(spark, tables_dir))
+    """Write the rejected lines to a quarantine table and read it back."""
+    return stored(quality.listing_rejects(listing_table(spark, tables_dir)), "listing-rejects")
 
 
 def incident_reject_summary_by_file(spark, tables_dir):

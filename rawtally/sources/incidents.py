@@ -56,6 +56,30 @@ def incident_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~is_incident_header("line"))
 
 
+def in_standard_order(lines: DataFrame, positions: dict[str, int], dialect: str = "raw") -> DataFrame:
+    """Lines of files that have their fields elsewhere, rewritten so that every analysis can read them.
+
+    `positions` maps names of INCIDENT_POSITIONS to the files' own places;
+    other names keep theirs.  A line ends before the first field that it does not have.
+    """
+    own = INCIDENT_POSITIONS | positions
+    by_place = {place: own[name] for name, place in INCIDENT_POSITIONS.items()}
+    quoted = F.lit(dialect == "csv")
+    f = F.col("_f")
+
+    def text(place: int) -> Column:
+        value = F.get(f, by_place[place])
+        wrap = quoted & (value.contains(",") | value.contains('"'))
+        return F.when(wrap, F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(value)
+
+    width = max(by_place) + 1
+    missing = [F.when(F.get(f, own_place).isNull(), place) for place, own_place in by_place.items()]
+    texts = F.array(*[text(i) if i in by_place else F.lit("") for i in range(width)])
+    line = F.array_join(F.slice(texts, 1, F.coalesce(F.least(*missing), F.lit(width))), ",")
+    fields = F.when(~quoted, raw_fields("line")).when(has_even_quotes("line"), csv_fields("line"))
+    return compute_once(lines, "_f", fields).withColumn("line", F.when(f.isNull(), F.col("line")).otherwise(line)).drop("_f")
+
+
 def with_raw_fields(lines: DataFrame, name: str = "f") -> DataFrame:
     """Non-header lines with the comma-split field array added as `name`."""
     return compute_once(incident_lines(lines), name, raw_fields("line"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from rawtally.functions import to_int64
 
@@ -13,13 +15,25 @@ WRITE_MODES = ("error", "overwrite")
 
 
 def report_line(*cols: Column | str) -> Column:
-    """Columns joined by tabs, numbers in plain decimal text, no quoting.
+    """Columns joined by tabs without quoting.
 
     A NULL value is written as an empty field so that later fields keep
     their positions.
     """
-    texts = [F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit("")) for c in cols]
-    return F.concat_ws("\t", *texts)
+    return F.concat_ws("\t", *[F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit("")) for c in cols])
+
+
+def plain_number(value: Column) -> Column:
+    """A double as text without an exponent, as long as 18 digits before and 20 after the point hold it."""
+    text = value.cast("string")
+    digits = F.regexp_replace(value.try_cast("decimal(38,20)").cast("string"), r"\.?0+\z", "")
+    return F.when(text.contains("E") & (F.abs(value) >= 1e-15), F.coalesce(digits, text)).otherwise(text)
+
+
+def new_run(folder: str) -> str:
+    """A new part `run=<key>` of a folder that collects what several runs write; the folder reads as one table."""
+    # The letter keeps Spark from reading the key as a number.
+    return f"{folder.rstrip('/')}/run=r{uuid.uuid4().hex}"
 
 
 def has_content(spark: SparkSession, path: str) -> bool:
@@ -56,7 +70,7 @@ def write_report(
     placed = df.repartition(num_files, *keys) if keys else df.repartition(num_files)
     (
         placed.sortWithinPartitions(*keys)
-        .select(report_line(*keys, *values).alias("value"))
+        .select(report_line(*keys, *[plain_number(F.col(c)) if df.schema[c].dataType == DoubleType() else c for c in values]).alias("value"))
         .write.mode(mode)
         .option("lineSep", "\n")
         .text(path)

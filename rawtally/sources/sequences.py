@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rawtally.operators.asof import carry_forward
@@ -24,21 +24,22 @@ def sequence_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~is_fasta_header("line"))
 
 
-def read_sequences(lines: DataFrame) -> DataFrame:
-    """Sequence lines tagged with the record they belong to.
+def with_records(lines: DataFrame, *columns: Column | str) -> DataFrame:
+    """`path, offset, record_id` and the given columns of each sequence line.
 
     `record_id` comes from the nearest header line at a smaller offset in
     the same path, or is NULL before a file's first header.  Blank lines
-    are kept.
+    are kept.  Only the given columns are shuffled, so counts of a line should
+    be given as such, not the line.
     """
-    marked = lines.select(
-        "path",
-        "offset",
-        "line",
-        F.when(is_fasta_header("line"), header_record_id("line")).alias("_header"),
-    )
-    tagged = carry_forward(marked, "path", "offset", "_header", "record_id")
-    return tagged.where(F.col("_header").isNull()).select("path", "offset", "record_id", "line")
+    header = F.when(is_fasta_header("line"), header_record_id("line")).alias("_header")
+    tagged = carry_forward(lines.select("path", "offset", header, *columns), "path", "offset", "_header", "record_id")
+    return tagged.where(F.col("_header").isNull()).drop("_header")
+
+
+def read_sequences(lines: DataFrame) -> DataFrame:
+    """Sequence lines tagged with the record they belong to (see `with_records`)."""
+    return with_records(lines, "line").select("path", "offset", "record_id", "line")
 
 
 def fasta_records(lines: DataFrame) -> DataFrame:

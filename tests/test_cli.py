@@ -95,3 +95,52 @@ def test_module_entry_point_runs_a_job(spark, tmp_path):
         line for part in out.glob("part-*") for line in part.read_text(encoding="utf-8").splitlines()
     )
     assert lines == sorted(["THE\t2", "CAT\t2", "S\t1", "HAT\t1", "STRASSE\t1", "-\t1"])
+
+
+def _report(spark, folder) -> list[str]:
+    return sorted(r["line"] for r in read_report_files(spark, folder).collect())
+
+
+def _text_folder(spark, name, text) -> str:
+    folder = work_dir(spark, name)
+    os.makedirs(_local(folder))
+    with open(os.path.join(_local(folder), "a.txt"), "w") as fh:
+        fh.write(text)
+    return folder
+
+
+def test_two_inputs_share_an_intermediate_folder(spark):
+    mid = work_dir(spark, "cli-shared")
+    # What a stopped count leaves behind: a part file with made-up counts and no mark of success.
+    os.makedirs(_local(mid))
+    with open(os.path.join(_local(mid), "part-00000"), "w") as fh:
+        fh.write("A\t3\nC\t1\nTotal\t4\n")
+    for bases, symbols in (("AAAA", ["A"]), ("ACGT", ["A", "C", "G", "T"])):
+        out = work_dir(spark, "cli-entropy")
+        run_job(spark, _args(job="symbol_entropy", input=_text_folder(spark, "cli-fasta", f">r\n{bases}\n"), output=out, intermediate=mid))
+        assert [line.split("\t")[0] for line in _report(spark, out)] == symbols
+
+
+def test_positions_say_where_files_have_their_fields(spark):
+    # Made-up incident lines with the state last and a quoted comma; the second one has no state.
+    folder = _text_folder(spark, "cli-order", 'n_killed,incident_id,city,note,state\n2,1,Akron,x,"Ohio, North"\n3,2,Dayton\n')
+    positions = {"n_killed": 0, "incident_id": 1, "city_or_county": 2, "state": 4, "date": 3}
+    out = work_dir(spark, "cli-positions")
+    run_job(spark, _args(job="incident_count_by_state", input=folder, output=out, positions=positions, dialect="csv"))
+    assert _report(spark, out) == ["Ohio, North\t1"]
+    # Made-up prices: state first, price second.
+    folder, out, rejects = _text_folder(spark, "cli-prices", "CA,100.5,7\nCA,25000000.5,8\nNY,x,9\nNY\n"), work_dir(spark, "cli-price"), work_dir(spark, "cli-bad")
+    positions = {"state": 0, "price": 1, "listing_id": 2}
+    run_job(spark, _args(job="avg_price_by_state", input=folder, output=out, rejects=rejects, positions=positions, on_error="skip"))
+    assert _report(spark, out) == ["CA\t12500050.5"]
+    assert sorted((r["line"], r["reason"]) for r in spark.read.parquet(rejects).collect()) == [("NY", "short"), ("NY,x,9", "bad_price")]
+    with pytest.raises(SystemExit):
+        run_job(spark, _args(job="avg_price_by_state", input=folder, output=work_dir(spark, "none"), positions={"wind": 1}))
+
+
+def test_weather_job_writes_the_lines_it_rejects(spark):
+    good, bad = "1,1,mar,fri,1,1,1,1,8.2,51,6.7,0,0", "1,1,mar,fri,1,1,1,1,x,51,6.7,0,0"
+    folder, out, rejects = _text_folder(spark, "cli-weather", f"{good}\n{bad}\n"), work_dir(spark, "cli-maxima"), work_dir(spark, "cli-bad")
+    run_job(spark, _args(job="max_wind_temp_by_month", input=folder, output=out, rejects=rejects, on_error="skip"))
+    assert _report(spark, out) == ["mar\t6.7\t8.2"]
+    assert [(r["line"], r["reason"]) for r in spark.read.parquet(rejects).collect()] == [(bad, "bad_temp")]

@@ -31,6 +31,8 @@ def test_explodes(spark):
     df = spark.createDataFrame([("0::a||1::a||2::", "0::Male||1::Female||2::x", "Hi-fi, it's", "a😀")], "p string, g string, t string, s string")
     assert rows_of(steps.explode_packed(df, "p", "v"), "v") == [("a",), ("a",)]
     assert rows_of(steps.explode_labels(df, "g", "v"), "v") == [("Female",), ("Male",)]
+    assert rows_of(steps.explode_labels(df, "p", "v", ["z", "a"]), "v") == [("a",), ("a",)]
+    assert rows_of(steps.explode_labels(df, "g", "v", ["ale", "Male"]), "v") == [("ale",), ("ale",)]
     assert rows_of(steps.explode_tokens(df, "t", "v"), "v") == [("HI-FI",), ("IT",), ("S",)]
     assert rows_of(steps.explode_symbols(df, "s", "v"), "v") == [("a",), ("😀",)]
     pairs = spark.createDataFrame([([1, 2], ["x", "y", "z"]), ([], ["q"])], "a array<int>, b array<string>")
