@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -11,17 +11,24 @@ def fold(parts: int) -> Column:
     return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts)), F.lit(0))
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, label: str, most_docs: int) -> list[tuple[str, object]]:
+def training_sample(docs: DataFrame, labels: DataFrame, label: str, most_docs: int, each_label: bool = False) -> list[tuple[str, object]]:
     """Text and label of at most `most_docs` documents.
 
     `labels` has `doc_id` and `label`; rows where either is NULL are left
     out.  The documents with the smallest hash of doc_id are taken, so reruns
     agree and every source and length has its share.  Only their ids travel to the
     documents, so the texts of all others stay where they are.
+
+    With `each_label`, labels take turns, so a rare one is as well represented
+    as a frequent one, as far as it has documents.
     """
     known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
     chosen = known.select(F.col("doc_id").alias("_id"), F.col(label).alias("_label"), F.xxhash64("doc_id").alias("_order"))
-    chosen = F.broadcast(chosen.orderBy("_order", "_id").limit(most_docs))
+    turn = F.lit(0)
+    if each_label:
+        turn = F.row_number().over(Window.partitionBy("_label").orderBy("_order", "_id"))
+    chosen = chosen.withColumn("_turn", turn).where(F.col("_turn") <= most_docs)
+    chosen = F.broadcast(chosen.orderBy("_turn", "_order", "_id").limit(most_docs).drop("_turn"))
     rows = docs.join(chosen, docs["doc_id"] == F.col("_id")).select("_order", F.coalesce("text", F.lit("")).alias("_text"), "_label")
     table = rows.toArrow().sort_by([("_order", "ascending"), ("_text", "ascending"), ("_label", "ascending")])
     return list(zip(table["_text"].to_pylist(), table["_label"].to_pylist()))

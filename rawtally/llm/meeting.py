@@ -47,6 +47,8 @@ def pack_column(values: np.ndarray) -> bytes:
 
 
 def unpack_column(data: np.ndarray, kind: type, n: int) -> np.ndarray:
+    if not n:
+        return np.zeros(0, kind)
     return np.cumsum(np.ascontiguousarray(data.reshape(-1, n).T).reshape(-1).view(kind), dtype=kind)
 
 
@@ -73,10 +75,15 @@ def answer_rows(owner: np.ndarray, position: np.ndarray, target: np.ndarray) ->
         yield int(target[a]), int(b - a), pack_column(owner[a:b]) + pack_column(position[a:b])
 
 
+def answer_bucket(target: int, buckets: int) -> int:
+    """Where answers for a target pass through; both halves of its number count, so shards spread as well as documents."""
+    return -1 - (target ^ target >> 32) % buckets
+
+
 def known_answers(owner: np.ndarray, position: np.ndarray, target: np.ndarray, buckets: int) -> Iterator[tuple[int, int, int, bytes]]:
     """Rows of SENT for what a task has found out alone; they pass through to the answers."""
     for to, n, payload in answer_rows(owner, position, target):
-        yield -1 - to % buckets, to, n, payload
+        yield answer_bucket(to, buckets), to, n, payload
 
 
 def read_answers(counts: list[int], payloads: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

@@ -107,14 +107,14 @@ def _gather_sets(length: int):
     return run
 
 
-def _confirm(percent: int):
-    """Pairs that agree in enough coordinates and whose full sets overlap by `percent` or more."""
+def _confirm(percent: int, least_matches: int):
+    """Pairs that agree in `least_matches` coordinates and whose full sets overlap by `percent` or more."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = np.zeros(batch.num_rows, bool)
             for i, (mine, other) in enumerate(zip(batch.column(2), batch.column(4))):
-                if (np.frombuffer(mine.as_buffer(), np.int32) == np.frombuffer(other.as_buffer(), np.int32)).sum() >= LEAST_MATCHES:
+                if (np.frombuffer(mine.as_buffer(), np.int32) == np.frombuffer(other.as_buffer(), np.int32)).sum() >= least_matches:
                     sets = [np.frombuffer(batch.column(c)[i].as_buffer(), np.uint64) for c in (3, 5)]
                     both = np.sort(np.concatenate(sets))
                     common = int((both[1:] == both[:-1]).sum())
@@ -124,10 +124,10 @@ def _confirm(percent: int):
     return run
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, least_matches: int = LEAST_MATCHES) -> DataFrame:
     mine, other = (sets.select(F.col("id").alias(f"_{x}"), F.col("signature").alias(f"{x}_signature"), F.col("shingles").alias(f"{x}_shingles")) for x in "ab")
     joined = pairs.join(mine, F.col("a") == F.col("_a")).join(other, F.col("b") == F.col("_b"))
-    return joined.select("a", "b", "a_signature", "a_shingles", "b_signature", "b_shingles").mapInArrow(_confirm(percent), "a long, b long")
+    return joined.select("a", "b", "a_signature", "a_shingles", "b_signature", "b_shingles").mapInArrow(_confirm(percent, least_matches), "a long, b long")
 
 
 def _send_sets(buckets: int):
@@ -245,7 +245,7 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80) -
     texts = known.drop("lists").join(posted.join(split, "list").select("id").distinct(), "id").join(sets.select("id", "shingles"), "id")
     rest = stored(_open_pairs(texts, percent), "open-pairs")
     if not rest.isEmpty():
-        found = link_components(links.union(_confirmed(rest, sets, percent))).select(F.col("node").alias("id"), "component")
+        found = link_components(links.union(_confirmed(rest, sets, percent, 0))).select(F.col("node").alias("id"), "component")
 
     groups_of = stored(classes.join(found, "id", "left").select(*[F.col(c).alias(f"_{c}") for c in identity], F.coalesce("component", "id").alias("_component")), "groups")
     same = F.lit(True)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from rawtally.llm import fingerprints, language, language_model, leaks, manifest, mixing, near_duplicates, quality, quality_rules, repeated_lines, repeated_passages, token_alignment, toxicity
 from rawtally.llm.labels import fold, training_sample
 
-#: Most labelled documents that one classifier learns from.
+#: Most labelled documents that one classifier learns from.  Languages need fewer, as texts hold many letters.
 MOST_TRAINING_DOCS = 20_000
+MOST_LANGUAGE_DOCS = 5_000
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of each document, learned from three quarters of the `lang` column."""
     docs = read_documents(spark, tables_dir)
-    sample = training_sample(docs, docs.where(fold(4) != 2), "lang", MOST_TRAINING_DOCS // 4)
+    sample = training_sample(docs, docs.where(fold(4) != 2), "lang", MOST_LANGUAGE_DOCS, each_label=True)
     found = language.identify_language(docs, language.train(sample))
     return found.select("doc_id", (fold(4) == 2).alias("held_out"), F.col("language").alias("lang_pred"), "score")
 
@@ -48,15 +49,15 @@ def read_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/labels.parquet")
 
 
-def _judged(scores: DataFrame, held_out: Column) -> DataFrame:
-    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+def _judged(scores: DataFrame, held_out: Column, *more: str) -> DataFrame:
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), *more)
 
 
 def toxicity_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How likely each document is toxic, learned from three quarters of the labels."""
+    """How likely each document is toxic and which sentences make it so, learned from three quarters of the labels."""
     docs = read_documents(spark, tables_dir)
     sample = training_sample(docs, read_labels(spark, tables_dir).where(fold(4) != 2), "toxic", MOST_TRAINING_DOCS)
-    return _judged(toxicity.score_toxicity(docs, toxicity.train(sample)), fold(4) == 2)
+    return _judged(toxicity.score_toxicity(docs, toxicity.train(sample)), fold(4) == 2, "sentences")
 
 
 def quality_score(spark: SparkSession, tables_dir: str) -> DataFrame:

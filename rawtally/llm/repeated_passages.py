@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rawtally.llm.meeting import SENT, Entries, batch_of, bucket_count, groups, known_answers, meet, positions_by_owner, read_answers, send
+from rawtally.llm.meeting import SENT, Entries, answer_bucket, batch_of, bucket_count, groups, known_answers, meet, positions_by_owner, read_answers, send
 from rawtally.storage import stored
 from rawtally.llm.words import find_words, is_repeated, run_hashes, text_slices, word_hashes, words_left
 
@@ -61,7 +61,7 @@ def _probe(buckets: int, block: int):
                 here = np.full(len(at), shard)
                 rows += known_answers(here, start[at], here, buckets)
                 doc_ids = ids[part.row : part.row + len(part.bounds) - 1].astype(np.int64)
-                rows.append((-1 - shard % buckets, shard, DIRECTORY, doc_ids.tobytes() + words.first.astype(np.int64).tobytes()))
+                rows.append((answer_bucket(shard, buckets), shard, DIRECTORY, doc_ids.tobytes() + words.first.astype(np.int64).tobytes()))
                 yield batch_of(rows, SENT)
                 shard += 1
 
@@ -170,6 +170,8 @@ def without_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     near = texts.join(hits, "doc_id").select("doc_id", "text", "hits")
     repeats = meet(near.mapInArrow(_extend(buckets, block, window), SENT), _later, 8, lambda doc_id: doc_id % buckets)
     repeats = repeats.groupBy("target").applyInArrow(_starts, "owner long, starts binary")
-    joined = docs.join(repeats, docs["doc_id"] == F.col("owner"), "left").drop("owner")
+    # The last column is for this function alone, so `docs` may have columns of any name.
+    repeats = repeats.select(F.struct("owner", "starts").alias(free := "_" + "_".join(docs.columns)))
+    joined = docs.join(repeats, docs["doc_id"] == repeats[free]["owner"], "left").select(*docs.columns, repeats[free]["starts"].alias(free))
     schema = docs.select("*", F.lit(0).cast("long").alias("_n_words"), F.lit(0).cast("long").alias("_n_removed")).schema
     return joined.mapInArrow(_cut(window, docs.columns.index("text")), schema)

@@ -5,6 +5,10 @@ make a document toxic.  So every sentence gets a chance of being toxic, and
 the document's chance is that of at least one such sentence (noisy-or).
 Training from document labels moves the blame to the sentences that explain
 them.
+
+Sentences without a word that tells cannot be blamed.  What the known words
+miss is one chance for the whole document, so long texts are not suspected for
+their length.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ class ToxicityModel(NamedTuple):
     hashes: np.ndarray
     weights: np.ndarray
     bias: float
+    #: The chance that a document is toxic although no word tells.
+    rest: float
 
 
 class Sentences(NamedTuple):
@@ -56,18 +62,34 @@ def _words_by_sentence(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray
     return word_hashes(data, words), np.searchsorted(sentences.bounds, words.start, "right") - 1, sentences
 
 
-def train(sample: Sequence[tuple[str, int]], most_words: int = 20_000, least_surprise: float = 6.0, rounds: int = 300, l2: float = 1e-3) -> ToxicityModel:
+def _telling(have: np.ndarray, bad: np.ndarray, rate: float) -> np.ndarray:
+    """Words that are in toxic documents more often than chance explains.
+
+    `have` and `bad` count the documents and the toxic ones with each word.
+    Chernoff's bound limits how likely a word without meaning is to have such
+    counts.  A word is taken if, among all words in as many documents or more,
+    less than one is expected to get there by chance; so small samples find
+    their clearest words and large ones are not flooded with accidents.
+    """
+    share = bad / have
+    with np.errstate(divide="ignore", invalid="ignore"):
+        distance = share * np.log(share / rate) + np.where(share < 1, (1 - share) * np.log((1 - share) / (1 - rate)), 0)
+    as_many = len(have) - np.searchsorted(np.sort(have), have)
+    return np.where(share > rate, have * distance - np.log(as_many), -1.0)
+
+
+def train(sample: Sequence[tuple[str, int]], most_words: int = 20_000, rounds: int = 300, l2: float = 1e-3, least_chance: float = 0.1) -> ToxicityModel:
     """Learn from (text, 0 or 1) pairs.
 
-    Only words whose number of toxic documents is more than `least_surprise`
-    standard deviations above what chance gives take part, at most
-    `most_words` of them.  Without pairs of both kinds every text gets the
-    same score.
+    At most `most_words` words take part (see `_telling`).  Those that give a
+    sentence less than `least_chance` on their own are dropped in the end, as
+    they would add up over a long text.  Without any word, as without pairs of
+    both kinds, every text gets the share of toxic ones.  Pairs that repeat
+    count as often.
     """
     labels = np.array([int(label) for _, label in sample], np.float64)
     rate = (labels.sum() + 0.5) / (len(labels) + 1)
-    base = float(np.log(rate / (1 - rate)))
-    none = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), min(base, 0.0))
+    none = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0, float(rate))
     if not 0 < labels.sum() < len(labels):
         return none
     texts = pa.array([text for text, _ in sample], pa.large_string())
@@ -75,51 +97,48 @@ def train(sample: Sequence[tuple[str, int]], most_words: int = 20_000, least_sur
     for part in text_slices(texts):
         hashes, sentence, sentences = _words_by_sentence(part.data, part.bounds)
         doc = np.searchsorted(sentences.first, sentence, "right") - 1 + part.row
-        slices.append((hashes, sentence, doc, len(sentences.bounds) - 1, np.repeat(np.arange(len(part.bounds) - 1), np.diff(sentences.first)) + part.row))
+        slices.append((hashes, sentence, doc, np.repeat(np.arange(len(part.bounds) - 1), np.diff(sentences.first)) + part.row))
 
     # How many documents of each kind have a word, over distinct (word, document) pairs.
-    known, toxic = (
-        sorted_runs(np.concatenate([_distinct_in_docs(h[labels[d] >= kind], d[labels[d] >= kind]) for h, _, d, _, _ in slices])) for kind in (0, 1)
-    )
-    have = known[1].astype(np.float64)
-    bad = np.zeros(len(have))
+    known, toxic = (sorted_runs(np.concatenate([_distinct_in_docs(h[labels[d] >= kind], d[labels[d] >= kind]) for h, _, d, _ in slices])) for kind in (0, 1))
+    if not len(known[0]):
+        return none
+    bad = np.zeros(len(known[0]))
     bad[np.searchsorted(known[0], toxic[0])] = toxic[1]
-    surprise = (bad - have * rate) / np.sqrt(have * rate * (1 - rate) + 1)
-    chosen = np.sort(np.argsort(-surprise)[:most_words])
-    chosen = chosen[surprise[chosen] > least_surprise]
+    evidence = _telling(known[1].astype(np.float64), bad, rate)
+    chosen = np.sort(np.argsort(-evidence)[:most_words])
+    chosen = chosen[evidence[chosen] > 0]
     if not len(chosen):
         return none
     vocabulary = known[0][chosen]
 
-    # Sentences without such a word are all alike; only their number in each document counts.
     word, sentence, doc_of, done = [], [], [], 0
-    plain = np.zeros(len(labels))
-    for hashes, at, _, n_sentences, docs in slices:
+    for hashes, at, _, docs in slices:
         place = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
         hit = vocabulary[place] == hashes
         telling, number = np.unique(at[hit], return_inverse=True)
         word.append(place[hit])
         sentence.append(number + done)
         doc_of.append(docs[telling])
-        plain += np.bincount(np.delete(docs, telling), minlength=len(labels))
         done += len(telling)
     word, sentence, doc_of = map(np.concatenate, (word, sentence, doc_of))
 
-    weights, bias = np.zeros(len(vocabulary)), base - 3.0
+    silent = np.bincount(doc_of, minlength=len(labels)) == 0
+    rest = float((labels[silent].sum() + rate) / (silent.sum() + 1))
+    weights, bias = np.zeros(len(vocabulary)), 0.0
     squares, bias_square = np.full(len(vocabulary), 1e-8), 1e-8
     for _ in range(rounds):
         p = _chance(bias + np.bincount(sentence, weights[word], minlength=done))
-        usual = float(_chance(np.array(bias)))
-        clean = np.bincount(doc_of, np.log1p(-np.minimum(p, 1 - 1e-9)), minlength=len(labels)) + plain * np.log1p(-usual)
+        clean = np.bincount(doc_of, np.log1p(-np.minimum(p, 1 - 1e-9)), minlength=len(labels)) + np.log1p(-rest)
         blame = np.where(labels == 1, -np.exp(clean) / np.maximum(-np.expm1(clean), 1e-9), 1.0) / len(labels)
         step = blame[doc_of] * p
         gradient = np.bincount(word, step[sentence], minlength=len(vocabulary)) + l2 * weights / len(vocabulary)
         squares += gradient**2
         weights -= 0.5 * gradient / np.sqrt(squares)
-        bias_step = step.sum() + (blame * plain).sum() * usual
-        bias_square += bias_step**2
-        bias -= 0.5 * bias_step / np.sqrt(bias_square)
-    return ToxicityModel(vocabulary, weights, float(bias))
+        bias_square += step.sum() ** 2
+        bias -= 0.5 * step.sum() / np.sqrt(bias_square)
+    accusing = _chance(bias + weights) >= least_chance
+    return ToxicityModel(vocabulary[accusing], weights[accusing], float(bias), rest)
 
 
 def _distinct_in_docs(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -132,14 +151,15 @@ def _distinct_in_docs(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
 
 
 def sentence_chances(model: ToxicityModel, data: np.ndarray, bounds: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, Sentences]:
-    """Each sentence's chance of being toxic; `table` marks the leading bits of known words."""
+    """Each sentence's chance of being toxic, 0 without a known word; `table` marks the leading bits of known words."""
     hashes, sentence, sentences = _words_by_sentence(data, bounds)
-    scores = np.full(max(len(sentences.bounds) - 1, 0), model.bias)
+    scores = np.full(max(len(sentences.bounds) - 1, 0), -np.inf)
     at = np.flatnonzero(table[(hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)])
     if len(at):
         place = np.minimum(np.searchsorted(model.hashes, hashes[at]), len(model.hashes) - 1)
         hit = model.hashes[place] == hashes[at]
-        scores += np.bincount(sentence[at[hit]], model.weights[place[hit]], minlength=len(scores))
+        told = np.bincount(sentence[at[hit]], minlength=len(scores)) > 0
+        scores[told] = model.bias + np.bincount(sentence[at[hit]], model.weights[place[hit]], minlength=len(scores))[told]
     return _chance(scores), sentences
 
 
@@ -153,7 +173,8 @@ def _score(shared_model, threshold: float):
             for part in text_slices(batch.column(1)):
                 p, sentences = sentence_chances(model, part.data, part.bounds, table)
                 clean = np.concatenate(([0.0], np.cumsum(np.log1p(-np.minimum(p, 1 - 1e-12)))))
-                scores.append(-np.expm1(clean[sentences.first[1:]] - clean[sentences.first[:-1]]))
+                toxic_chance = 1 - (1 - model.rest) * np.exp(clean[sentences.first[1:]] - clean[sentences.first[:-1]])
+                scores.append(np.where(np.diff(sentences.first) > 0, toxic_chance, 0))
                 toxic = np.flatnonzero(p >= threshold)
                 at = np.searchsorted(toxic, sentences.first)
                 spans = [part.data[sentences.bounds[s] : sentences.bounds[s + 1]].tobytes().decode() for s in toxic]
@@ -169,7 +190,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
 
     `score` is the chance that a document is toxic, `sentences` are those
     whose own chance reaches `threshold`.  A NULL or empty text has no
-    sentence and scores 0.
+    sentence and scores 0.  Rows that repeat get the same score.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return docs.select("doc_id", "text").mapInArrow(_score(shared, threshold), "doc_id long, score double, sentences array<string>")
