@@ -62,8 +62,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the `documents` table of a folder."""
+    """All stages over the `documents` table of a folder; the result comes in training order."""
     docs = read_documents(spark, tables_dir)
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
-    return docs
+    # Files are read back in any order.
+    return docs.orderBy("position", "doc_id")
