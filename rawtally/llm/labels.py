@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +16,24 @@ def fold(parts: int) -> Column:
     return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts)), F.lit(0))
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, label: str, most_docs: int, each_label: bool = False) -> list[tuple[str, object]]:
+class TextSample(NamedTuple):
+    """Labelled texts.  They stay in one Arrow column: thousands of single strings leave the driver's memory in pieces."""
+
+    texts: pa.Array
+    labels: list
+
+    @classmethod
+    def of(cls, sample: TextSample | Sequence[tuple[str, object]]) -> TextSample:
+        """A sample as it is, or one made of (text, label) pairs."""
+        if isinstance(sample, cls):
+            return sample
+        return cls(pa.array([text for text, _ in sample], pa.large_string()), [label for _, label in sample])
+
+    def pairs(self) -> list[tuple[str, object]]:
+        return list(zip(self.texts.to_pylist(), self.labels))
+
+
+def training_sample(docs: DataFrame, labels: DataFrame, label: str, most_docs: int, each_label: bool = False) -> TextSample:
     """Text and label of at most `most_docs` documents.
 
     `labels` has `doc_id` and `label`; rows where either is NULL are left
@@ -30,5 +52,9 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, most_docs: i
     chosen = chosen.withColumn("_turn", turn).where(F.col("_turn") <= most_docs)
     chosen = F.broadcast(chosen.orderBy("_turn", "_order", "_id").limit(most_docs).drop("_turn"))
     rows = docs.join(chosen, docs["doc_id"] == F.col("_id")).select("_order", F.coalesce("text", F.lit("")).alias("_text"), "_label")
-    table = rows.toArrow().sort_by([("_order", "ascending"), ("_text", "ascending"), ("_label", "ascending")])
-    return list(zip(table["_text"].to_pylist(), table["_label"].to_pylist()))
+    table = rows.toArrow()
+    order = [("_order", "ascending"), ("_text", "ascending"), ("_label", "ascending")]
+    table = table.take(pc.sort_indices(table, order))
+    texts = table["_text"].cast(pa.large_string()).combine_chunks()
+    pa.default_memory_pool().release_unused()
+    return TextSample(texts, table["_label"].to_pylist())

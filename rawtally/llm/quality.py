@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rawtally.llm.labels import TextSample
 from rawtally.llm.words import SPACED, find_words, is_repeated, of_text, run_hashes, sums_by_text, text_slices, word_hashes, words_left
 
 
@@ -89,15 +90,16 @@ def document_statistics(texts: pa.Array) -> np.ndarray:
     return np.vstack(parts)
 
 
-def train(sample: Sequence[tuple[str, int]], shrinkage: float = 0.1) -> QualityModel:
+def train(sample: TextSample | Sequence[tuple[str, int]], shrinkage: float = 0.1) -> QualityModel:
     """Learn from (text, 0 or 1) pairs; 1 is good.
 
     Each class covariance is `shrinkage` parts the pooled one's diagonal.  The
     difference of log densities is then scaled to fit the labels.  Without
     pairs of both kinds every text scores the share of good ones.
     """
-    labels = np.array([int(label) for _, label in sample], np.int64)
-    x = document_statistics(pa.array([text for text, _ in sample], pa.large_string()))
+    texts, labels = TextSample.of(sample)
+    labels = np.array([int(label) for label in labels], np.int64)
+    x = document_statistics(texts)
     d = x.shape[1]
     share = (labels.sum() + 0.5) / (len(labels) + 1)
     prior = np.log([1 - share, share])

@@ -41,7 +41,7 @@ def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of each document, learned from three quarters of the `lang` column."""
     docs = read_documents(spark, tables_dir)
     sample = training_sample(docs, docs.where(fold(4) != 2), "lang", MOST_LANGUAGE_DOCS, each_label=True)
-    found = language.identify_language(docs, language.train(sample))
+    found = language.identify_language(docs, language.train(sample.pairs()))
     return found.select("doc_id", (fold(4) == 2).alias("held_out"), F.col("language").alias("lang_pred"), "score")
 
 

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from rawtally.llm.labels import TextSample
 from rawtally.llm.words import ALPHANUMERIC, LOWER, find_words, sorted_runs, text_slices, word_hashes
 
 SENTENCE_END = np.zeros(256, bool)
@@ -78,7 +79,7 @@ def _telling(have: np.ndarray, bad: np.ndarray, rate: float) -> np.ndarray:
     return np.where(share > rate, have * distance - np.log(as_many), -1.0)
 
 
-def train(sample: Sequence[tuple[str, int]], most_words: int = 20_000, rounds: int = 300, l2: float = 1e-3, least_chance: float = 0.1) -> ToxicityModel:
+def train(sample: TextSample | Sequence[tuple[str, int]], most_words: int = 20_000, rounds: int = 300, l2: float = 1e-3, least_chance: float = 0.1) -> ToxicityModel:
     """Learn from (text, 0 or 1) pairs.
 
     At most `most_words` words take part (see `_telling`).  Those that give a
@@ -87,17 +88,17 @@ def train(sample: Sequence[tuple[str, int]], most_words: int = 20_000, rounds: i
     both kinds, every text gets the share of toxic ones.  Pairs that repeat
     count as often.
     """
-    labels = np.array([int(label) for _, label in sample], np.float64)
+    texts, labels = TextSample.of(sample)
+    labels = np.array([int(label) for label in labels], np.float64)
     rate = (labels.sum() + 0.5) / (len(labels) + 1)
     none = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0, float(rate))
     if not 0 < labels.sum() < len(labels):
         return none
-    texts = pa.array([text for text, _ in sample], pa.large_string())
     slices = []
     for part in text_slices(texts):
         hashes, sentence, sentences = _words_by_sentence(part.data, part.bounds)
         doc = np.searchsorted(sentences.first, sentence, "right") - 1 + part.row
-        slices.append((hashes, sentence, doc, np.repeat(np.arange(len(part.bounds) - 1), np.diff(sentences.first)) + part.row))
+        slices.append((hashes, sentence.astype(np.int32), doc.astype(np.int32), np.repeat(np.arange(len(part.bounds) - 1), np.diff(sentences.first)) + part.row))
 
     # How many documents of each kind have a word, over distinct (word, document) pairs.
     known, toxic = (sorted_runs(np.concatenate([_distinct_in_docs(h[labels[d] >= kind], d[labels[d] >= kind]) for h, _, d, _ in slices])) for kind in (0, 1))

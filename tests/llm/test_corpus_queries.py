@@ -175,7 +175,7 @@ def test_toxic_sentences_are_named_and_long_texts_are_not_suspected(spark):
 def test_a_rare_language_is_in_the_sample(spark):
     docs = spark.createDataFrame([(i, f"text {i}", "rare" if i in (5, 900) else "common") for i in range(1000)], "doc_id long, text string, lang string")
     sample = training_sample(docs, docs, "lang", 20, each_label=True)
-    assert Counter(label for _, label in sample) == {"rare": 2, "common": 18}
+    assert Counter(sample.labels) == {"rare": 2, "common": 18}
 
 
 def test_passages_with_columns_of_any_name(spark):
