@@ -1,11 +1,11 @@
 """Removing lines that many documents share, such as licences and menus.
 
 A first pass notes every line in two Bloom filters: one of lines seen in a
-document, one of lines seen in a second document.  Both have a fixed size, whatever the
-corpus holds.  Only lines that the second filter knows can be repeated, so
-only those are sent between machines, where they are counted exactly.  A
-filter that is too small for a corpus lets more lines through; it never
-loses a repeated one.
+document, one of lines seen in a second document.  Their size follows the number
+of long lines in the corpus.  Only lines that the second filter knows can be
+repeated, so only those are sent between machines, where they are counted
+exactly.  A filter that is too small for a corpus lets more lines through; it
+never loses a repeated one.
 """
 
 from __future__ import annotations
@@ -21,8 +21,16 @@ from pyspark.sql import functions as F
 from rawtally.storage import stored
 
 BLANK = " \t\n\x0b\x0c\r"
-SEGMENTS = 64
 PROBES = 3
+#: Bits for each long line: about 3% of the lines that never repeat pass the filter then.
+BITS_PER_LINE = 8
+LEAST_FILTER_BITS = 1 << 16
+#: The filter goes to every task, so it stops growing at 256 MB.
+MOST_FILTER_BITS = 1 << 31
+#: Filters are merged in segments of at most so many bits.
+SEGMENT_BITS = 1 << 20
+#: Lines that a task gathers before it sends their bits.
+LINES_AT_ONCE = 1 << 18
 
 
 def line_keys(text: str | None, min_length: int) -> list[tuple[str, bytes | None]]:
@@ -44,39 +52,56 @@ def _bits(keys: list[bytes], filter_bits: int) -> np.ndarray:
     return ((halves[:, :1] + steps * (halves[:, 1:] | np.uint64(1))) & np.uint64(filter_bits - 1)).astype(np.int64)
 
 
+def filter_size(docs: DataFrame, min_length: int) -> int:
+    """Bits for a filter of all lines of at least `min_length` code points: a power of two within the bounds above."""
+    long_lines = F.regexp_count("text", F.lit(f"[^\\n]{{{min_length},}}+"))
+    lines = docs.agg(F.sum(long_lines.cast("long"))).first()[0] or 0
+    return min(max(1 << (BITS_PER_LINE * lines - 1).bit_length(), LEAST_FILTER_BITS), MOST_FILTER_BITS)
+
+
+def _segment_bits(filter_bits: int) -> int:
+    return min(SEGMENT_BITS, filter_bits // 64)
+
+
+def _by_segment(keys: list[bytes], filter_bits: int) -> pa.RecordBatch:
+    """For each segment of the filter, the bits that these lines set, and those of lines found more than once."""
+    halves = np.frombuffer(b"".join(keys), np.uint64).reshape(-1, 2)
+    _, at, count = np.unique(halves[:, 0], return_index=True, return_counts=True)
+    bits = _bits([halves[at].tobytes()], filter_bits)
+    once, twice = np.unique(bits), np.unique(bits[count > 1])
+    width = _segment_bits(filter_bits)
+    segments = np.unique(once // width)
+    edges = np.append(segments, segments[-1:] + 1) * width
+    columns = [pa.array(segments.astype(np.int32))]
+    for some in (once, twice):
+        first = np.searchsorted(some, edges)
+        inside = (some % width).astype(np.uint32)
+        columns.append(pa.array([inside[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary()))
+    return pa.RecordBatch.from_arrays(columns, ["segment", "once", "twice"])
+
+
 def _seen_lines(filter_bits: int, min_length: int):
-    """Per task: the filter bits that its documents set once, and those of keys that come again."""
+    """The filter bits of each task's documents, a bounded number of lines at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros(filter_bits, bool), np.zeros(filter_bits, bool)
+        keys: list[bytes] = []
         for batch in batches:
             for text in batch.column(0):
-                keys = list({key for _, key in line_keys(text.as_py(), min_length) if key})
-                if keys:
-                    bits = _bits(keys, filter_bits)
-                    again = once[bits].all(axis=1)
-                    twice[bits[again]] = True
-                    once[bits] = True
-        width = filter_bits // SEGMENTS
-        rows = []
-        for segment in range(SEGMENTS):
-            part = slice(segment * width, (segment + 1) * width)
-            found = [np.flatnonzero(x[part]).astype(np.uint32).tobytes() for x in (once, twice)]
-            if found[0]:
-                rows.append((segment, *found))
-        if rows:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["segment", "once", "twice"]
-            )
+                keys += {key for _, key in line_keys(text.as_py(), min_length) if key}
+                if len(keys) >= LINES_AT_ONCE:
+                    yield _by_segment(keys, filter_bits)
+                    keys = []
+        if keys:
+            yield _by_segment(keys, filter_bits)
 
     return run
 
 
 def _merge_segment(filter_bits: int):
-    """Bits that two tasks set once each count as set twice."""
+    """Bits that were set once in two places count as set twice."""
 
     def run(table: pa.Table) -> pa.Table:
-        width = filter_bits // SEGMENTS
+        width = _segment_bits(filter_bits)
         once, twice = np.zeros(width, bool), np.zeros(width, bool)
         for mine, again in zip(table["once"], table["twice"]):
             mine = np.frombuffer(mine.as_py(), np.uint32)
@@ -92,7 +117,8 @@ def repeated_line_filter(docs: DataFrame, filter_bits: int, min_length: int) ->
     """The filter of lines seen in more than one document, as packed bits (filter_bits / 8 bytes)."""
     seen = docs.select("text").mapInArrow(_seen_lines(filter_bits, min_length), "segment int, once binary, twice binary")
     merged = seen.groupBy("segment").applyInArrow(_merge_segment(filter_bits), "segment int, bits binary")
-    packed = np.zeros((SEGMENTS, filter_bits // SEGMENTS // 8), np.uint8)
+    width = _segment_bits(filter_bits)
+    packed = np.zeros((filter_bits // width, width // 8), np.uint8)
     for row in merged.collect():
         packed[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
     return packed.reshape(-1)
@@ -117,7 +143,7 @@ def _suspected(shared_filter, filter_bits: int, min_length: int):
     return run
 
 
-def repeated_lines(docs: DataFrame, min_length: int = 40, min_docs: int = 5, filter_bits: int = 1 << 26) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_length: int = 40, min_docs: int = 5, filter_bits: int | None = None) -> DataFrame:
     """`doc_id, keys`: hashes of the lines that each document must lose.
 
     A line counts by its key (see `line_keys`).  Keys of at least
@@ -125,7 +151,11 @@ def repeated_lines(docs: DataFrame, min_length: int = 40, min_docs: int = 5, fil
     the largest doc_id that has them.  Documents that lose nothing have no row.
     Rows without a doc_id are never touched; rows that share a doc_id count
     as so many documents and lose the same lines.
+
+    `filter_bits`, a power of two from 2^16, sets the size of the filter; without it,
+    the lines are counted first.
     """
+    filter_bits = filter_bits or filter_size(docs, min_length)
     found = repeated_line_filter(docs, filter_bits, min_length)
     shared = docs.sparkSession.sparkContext.broadcast(found)
     pairs = docs.select("doc_id", "text").mapInArrow(_suspected(shared, filter_bits, min_length), "doc_id long, key binary")
@@ -159,7 +189,7 @@ def _drop_lines(min_length: int, text_at: int):
     return run
 
 
-def without_repeated_lines(docs: DataFrame, min_length: int = 40, min_docs: int = 5, filter_bits: int = 1 << 26) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_length: int = 40, min_docs: int = 5, filter_bits: int | None = None) -> DataFrame:
     """`docs` with repeated lines taken out of `text`, as `repeated_lines` finds them.
 
     All columns of `docs` stay; `_n_lines` (lines before) and `_n_dropped`
