@@ -33,6 +33,20 @@ class TextSample(NamedTuple):
         return list(zip(self.texts.to_pylist(), self.labels))
 
 
+def _first_of_each(chosen: DataFrame, most: int) -> DataFrame:
+    """`chosen` with `_turn`, the place of each row by `_order` within its `_label`, up to `most` and a few more.
+
+    Rows are counted by label and slice of `_order` first, so only slices that
+    hold a label's first rows are sorted, however frequent the label is.
+    """
+    chosen = chosen.withColumn("_slice", F.shiftright("_order", 52))
+    earlier = Window.partitionBy("_label").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = chosen.groupBy("_label", "_slice").count().withColumn("_before", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+    chosen = chosen.join(slices.where(F.col("_before") < most).drop("count"), ["_label", "_slice"])
+    place = F.row_number().over(Window.partitionBy("_label", "_slice").orderBy("_order", "_id"))
+    return chosen.withColumn("_turn", F.col("_before") + place).drop("_slice", "_before")
+
+
 def training_sample(docs: DataFrame, labels: DataFrame, label: str, most_docs: int, each_label: bool = False) -> TextSample:
     """Text and label of at most `most_docs` documents.
 
@@ -46,10 +60,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, most_docs: i
     """
     known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
     chosen = known.select(F.col("doc_id").alias("_id"), F.col(label).alias("_label"), F.xxhash64("doc_id").alias("_order"))
-    turn = F.lit(0)
-    if each_label:
-        turn = F.row_number().over(Window.partitionBy("_label").orderBy("_order", "_id"))
-    chosen = chosen.withColumn("_turn", turn).where(F.col("_turn") <= most_docs)
+    chosen = _first_of_each(chosen, most_docs) if each_label else chosen.withColumn("_turn", F.lit(0))
     chosen = F.broadcast(chosen.orderBy("_turn", "_order", "_id").limit(most_docs).drop("_turn"))
     rows = docs.join(chosen, docs["doc_id"] == F.col("_id")).select("_order", F.coalesce("text", F.lit("")).alias("_text"), "_label")
     table = rows.toArrow()
