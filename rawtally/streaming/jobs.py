@@ -10,17 +10,15 @@ Progress and aggregation state live in the checkpoint folder, so a stopped
 job restarted with the same folder continues where it stopped: every file
 is counted once.  `trigger="available"` processes what has landed and
 stops; `trigger="interval"` keeps running, starting a micro-batch every interval.
+
+Running tables are written as changes; `read_running_table` gives the table itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from rawtally.operators.latest import newest_first_order
 from rawtally.plans import incidents, text
@@ -29,10 +27,22 @@ from rawtally.plans.incidents import killed_incidents, valid_date
 from rawtally.sources.incidents import INCIDENT_POSITIONS as P
 from rawtally.sources.listings import listing_records
 from rawtally.sources.weather import weather_status
+from rawtally.streaming.store import keep_table, read_table
 from rawtally.functions import jtrim
 
 LANDING_SCHEMA = "path string, offset bigint, line string, ingested_at timestamp_ntz"
 
+#: The key columns of each running table, by the job that keeps it.
+TABLE_KEYS = {
+    "stream_incident_count_by_state": ["state"],
+    "stream_weapon_count_by_state": ["state", "weapon_type"],
+    "stream_word_count": ["word"],
+    "stream_daily_fatalities_with_lateness": ["state", "date"],
+    "stream_weather_month_maxima": ["month"],
+    "stream_incident_dedup": ["incident_id"],
+    "stream_listing_latest_price": ["listing_id"],
+}
+
 
 def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 8) -> DataFrame:
     """Landing rows from files as they arrive in `folder` (any depth)."""
@@ -61,41 +71,34 @@ def _finish(queries: list[StreamingQuery], trigger: str) -> None:
             q.awaitTermination()
 
 
-def _publish_table(output: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink that publishes the full result table of a batch.
-
-    Re-publishing the same batch after a restart writes the same rows.
-    """
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+def _running_table(result: DataFrame, job: str, output: str, checkpoint: str, trigger: str, keep: str = "last") -> StreamingQuery:
+    writer = result.writeStream.outputMode("update").foreachBatch(keep_table(output, TABLE_KEYS[job], keep))
+    return _start(writer, checkpoint, trigger)
 
-    return publish
 
-
-def _running_table(result: DataFrame, output: str, checkpoint: str, trigger: str) -> StreamingQuery:
-    writer = result.writeStream.outputMode("complete").foreachBatch(_publish_table(output))
-    return _start(writer, checkpoint, trigger)
+def read_running_table(spark: SparkSession, job: str, output: str) -> DataFrame:
+    """The table that a job keeps in `output`, as of its last finished micro-batch."""
+    return read_table(spark, output, TABLE_KEYS[job], "first" if job == "stream_incident_dedup" else "last")
 
 
 def stream_incident_count_by_state(spark, landing, output, checkpoint, trigger="available", max_files=8):
-    """Running incident counts per state, published after every batch."""
+    """Running incident counts per state."""
     lines = landing_stream(spark, landing, max_files)
-    q = _running_table(incidents.incident_count_by_state(lines), output, checkpoint, trigger)
+    q = _running_table(incidents.incident_count_by_state(lines), "stream_incident_count_by_state", output, checkpoint, trigger)
     _finish([q], trigger)
     return q
 
 
 def stream_weapon_count_by_state(spark, landing, output, checkpoint, trigger="available", max_files=8):
     lines = landing_stream(spark, landing, max_files)
-    q = _running_table(incidents.weapon_count_by_state(lines), output, checkpoint, trigger)
+    q = _running_table(incidents.weapon_count_by_state(lines), "stream_weapon_count_by_state", output, checkpoint, trigger)
     _finish([q], trigger)
     return q
 
 
 def stream_word_count(spark, landing, output, checkpoint, trigger="available", max_files=8):
     lines = landing_stream(spark, landing, max_files)
-    q = _running_table(text.word_count(lines), output, checkpoint, trigger)
+    q = _running_table(text.word_count(lines), "stream_word_count", output, checkpoint, trigger)
     _finish([q], trigger)
     return q
 
@@ -137,56 +140,23 @@ def stream_daily_fatalities_with_lateness(
         "ingested_at",
         "lateness_days",
     )
-    q1 = _running_table(daily, output, f"{checkpoint}/daily", trigger)
+    q1 = _running_table(daily, "stream_daily_fatalities_with_lateness", output, f"{checkpoint}/daily", trigger)
     q2 = _start(late.writeStream.outputMode("append").format("parquet").option("path", late_output), f"{checkpoint}/late", trigger)
     _finish([q1, q2], trigger)
     return q1, q2
 
 
-_FIRST_SCHEMA = "incident_id long, path string, offset long, ingested_at timestamp_ntz"
-
-
-_ARRIVAL_ORDER = ["ingested_at", "path", "offset"]
-
-
-def _earliest(frame: pd.DataFrame) -> pd.DataFrame:
-    ordered = frame.sort_values(_ARRIVAL_ORDER, na_position="first", kind="mergesort")
-    return ordered.head(1)[["incident_id", "path", "offset", "ingested_at"]]
-
-
-def _first_arrival(key, batches, state):
-    """Emit the earliest record of an id the first time the id is seen.
-
-    Only the running earliest row is kept while the id's rows stream in,
-    so a heavily repeated id never sits in memory all at once.
-    """
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for frame in batches:
-        candidate = _earliest(frame)
-        best = candidate if best is None else _earliest(pd.concat([best, candidate], ignore_index=True))
-    state.update((True,))
-    if best is not None:
-        yield best
-
-
 def stream_incident_dedup(spark, landing, output, checkpoint, trigger="available", max_files=8):
     """Pass on only the first arriving record of each incident id.
 
-    Seen ids are kept as keyed state; within a micro-batch the earliest
-    record (by ingested_at, NULL first, then path and offset) wins.  The
-    file sink's commit log makes the output exactly-once across restarts.
+    State keeps each id's earliest record: by micro-batch, then ingested_at (NULL
+    first), path and offset.  An id is passed on in the micro-batch that its
+    earliest record belongs to, so later versions and copies change nothing.
     """
-    records = incident_records(landing_stream(spark, landing, max_files)).select(
-        "incident_id", "path", "offset", "ingested_at"
-    )
-    first = records.groupBy("incident_id").applyInPandasWithState(
-        _first_arrival, _FIRST_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
-    q = _start(first.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint, trigger)
+    records = incident_records(landing_stream(spark, landing, max_files)).withColumn("_now", F.current_timestamp())
+    first = records.groupBy("incident_id").agg(F.min(F.struct("_now", "ingested_at", "path", "offset")).alias("_first"))
+    new = first.where(F.col("_first._now") == F.current_timestamp()).select("incident_id", "_first.path", "_first.offset", "_first.ingested_at")
+    q = _running_table(new, "stream_incident_dedup", output, checkpoint, trigger, keep="first")
     _finish([q], trigger)
     return q
 
@@ -201,7 +171,7 @@ def stream_weather_month_maxima(spark, landing, output, quarantine, checkpoint,
         .agg(F.max("wind").alias("max_wind"), F.max("temp").alias("max_temp"))
     )
     rejects = parsed.where(F.col("status") != "ok").select("path", "offset", "line", F.col("status").alias("reason"))
-    q1 = _running_table(maxima, output, f"{checkpoint}/maxima", trigger)
+    q1 = _running_table(maxima, "stream_weather_month_maxima", output, f"{checkpoint}/maxima", trigger)
     q2 = _start(
         rejects.writeStream.outputMode("append").format("parquet").option("path", quarantine),
         f"{checkpoint}/quarantine",
@@ -211,54 +181,17 @@ def stream_weather_month_maxima(spark, landing, output, quarantine, checkpoint,
     return q1, q2
 
 
-_LISTING_FIELDS = ("price_text", "state", "bedrooms", "ingested_at")
-
-
-def _append_changes(store: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{store}/changes/batch_id={batch_id}"
-        )
-
-    return write
-
-
-def stream_listing_latest_price(spark, landing, store, checkpoint, trigger="available", max_files=8):
+def stream_listing_latest_price(spark, landing, output, checkpoint, trigger="available", max_files=8):
     """Upsert each listing's latest snapshot as snapshot files arrive.
 
     The state store keeps the newest record per listing; each micro-batch
-    emits only the listings it changed (update mode), which are written to
-    their own folder.  `read_listing_store` gives the stored table.
+    writes only the listings it changed.
     """
     records = listing_records(landing_stream(spark, landing, max_files))
-    payload = F.struct(*[F.col(c) for c in _LISTING_FIELDS])
-    order = newest_first_order()
+    snapshot = F.struct("price_text", "state", "bedrooms", F.col("ingested_at").alias("last_seen"))
     latest = records.groupBy("listing_id").agg(
-        F.max_by(F.struct(payload.alias("v"), order.alias("o")), order).alias("_best"),
-        F.count(F.lit(1)).alias("n_snapshots"),
-    ).select(
-        "listing_id",
-        *[F.col(f"_best.v.{c}").alias(c) for c in _LISTING_FIELDS],
-        F.col("_best.o").alias("_order"),
-        "n_snapshots",
+        F.max_by(snapshot, newest_first_order()).alias("_latest"), F.count(F.lit(1)).alias("n_snapshots")
     )
-    writer = latest.writeStream.outputMode("update").foreachBatch(_append_changes(store))
-    q = _start(writer, checkpoint, trigger)
+    q = _running_table(latest.select("listing_id", "_latest.*", "n_snapshots"), "stream_listing_latest_price", output, checkpoint, trigger)
     _finish([q], trigger)
     return q
-
-
-def read_listing_store(spark: SparkSession, store: str) -> DataFrame:
-    """The upserted listing table: the last emitted row of each listing."""
-    changes = spark.read.parquet(f"{store}/changes")
-    best = changes.groupBy("listing_id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in (*_LISTING_FIELDS, "n_snapshots")]), F.col("batch_id")).alias("_v")
-    )
-    return best.select(
-        "listing_id",
-        F.col("_v.price_text").alias("price_text"),
-        F.col("_v.state").alias("state"),
-        F.col("_v.bedrooms").alias("bedrooms"),
-        F.col("_v.ingested_at").alias("last_seen"),
-        F.col("_v.n_snapshots").alias("n_snapshots"),
-    )
