@@ -12,7 +12,8 @@ AGENCY_POSITIONS = {"report_no": 0, "reported_at": 2, "incident_id": 3, "n_kille
 
 
 def agency_reports(lines: DataFrame, positions: dict[str, int] | None = None) -> DataFrame:
-    """Reports with an integer incident id: `incident_id, path, offset, reported_at, n_killed`.
+    """Reports with an integer incident id: `incident_id, path, offset, ingested_at,
+    reported_at, n_killed`.
 
     Lines follow csv rules.  Headers start with 'report_no', optionally after a
     byte-order mark.  Texts are trimmed, and NULL when absent.
@@ -21,5 +22,5 @@ def agency_reports(lines: DataFrame, positions: dict[str, int] | None = None) ->
     header = line.startswith("report_no") | line.startswith("\ufeffreport_no")
     texts = {name: jtrim(F.get(f, pos[name])) for name in ("incident_id", "reported_at", "n_killed")}
     reports = compute_once(lines.where(~header & has_even_quotes(line)), "f", csv_fields(line))
-    reports = reports.select(to_int64(texts["incident_id"]).alias("incident_id"), "path", "offset", *[texts[name].alias(name) for name in ("reported_at", "n_killed")])
+    reports = reports.select(to_int64(texts["incident_id"]).alias("incident_id"), "path", "offset", "ingested_at", *[texts[name].alias(name) for name in ("reported_at", "n_killed")])
     return reports.where(F.col("incident_id").isNotNull())

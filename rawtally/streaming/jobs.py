@@ -24,6 +24,7 @@ from rawtally.operators.latest import newest_first_order
 from rawtally.plans import incidents, text
 from rawtally.plans.history import incident_records
 from rawtally.plans.incidents import killed_incidents, valid_date
+from rawtally.sources.agencies import agency_reports
 from rawtally.sources.incidents import INCIDENT_POSITIONS as P
 from rawtally.sources.listings import listing_records
 from rawtally.sources.weather import weather_status
@@ -41,6 +42,7 @@ TABLE_KEYS = {
     "stream_weather_month_maxima": ["month"],
     "stream_incident_dedup": ["incident_id"],
     "stream_listing_latest_price": ["listing_id"],
+    "stream_overdue_agency_reports": ["incident_id"],
 }
 
 
@@ -195,3 +197,44 @@ def stream_listing_latest_price(spark, landing, output, checkpoint, trigger="ava
     q = _running_table(latest.select("listing_id", "_latest.*", "n_snapshots"), "stream_listing_latest_price", output, checkpoint, trigger)
     _finish([q], trigger)
     return q
+
+
+def stream_overdue_agency_reports(spark, landing, agency_landing, output, checkpoint, trigger="available", max_files=8):
+    """Watch for incidents that no agency reports on, while both kinds of files land.
+
+    One state row for each incident holds its first arrival and its first report.
+    The row without an id tells how far the agencies' files have got, whether or not
+    their lines can be read.  `overdue_incidents` gives the alerts.
+    """
+    none = F.lit(None)
+    agency_lines = landing_stream(spark, agency_landing, max_files)
+    events = [
+        (incident_records(landing_stream(spark, landing, max_files), []), F.col("incident_id"), "arrived_at"),
+        (agency_reports(agency_lines), F.col("incident_id"), "reported_at"),
+        (agency_lines, none.cast("long"), "latest_file_at"),
+    ]
+    times = ("arrived_at", "reported_at", "latest_file_at")
+    rows = [
+        event.select(key.alias("incident_id"), *[(F.col("ingested_at") if t == name else none.cast("timestamp_ntz")).alias(t) for t in times])
+        for event, key, name in events
+    ]
+    seen = rows[0].unionByName(rows[1]).unionByName(rows[2]).groupBy("incident_id")
+    waiting = seen.agg(F.min("arrived_at").alias("arrived_at"), F.min("reported_at").alias("reported_at"), F.max("latest_file_at").alias("latest_file_at"))
+    q = _running_table(waiting, "stream_overdue_agency_reports", output, checkpoint, trigger)
+    _finish([q], trigger)
+    return q
+
+
+def overdue_incidents(spark: SparkSession, output: str, days: int = 30) -> DataFrame:
+    """`incident_id, arrived_at` of incidents without a report within `days` of their first arrival.
+
+    Incidents whose time was not yet over when the last agency file arrived have
+    no row.  Reports that came before the incident count.  Files may be read in any
+    order: each incident has one row at most, and a timely report that is read late removes it.
+    """
+    table = read_running_table(spark, "stream_overdue_agency_reports", output)
+    latest = table.where("incident_id IS NULL").select(F.col("latest_file_at").alias("_latest"))
+    deadline = F.col("arrived_at") + F.make_dt_interval(F.lit(days))
+    late = F.col("reported_at").isNull() | (F.col("reported_at") > deadline)
+    overdue = table.where(F.col("incident_id").isNotNull() & late)
+    return overdue.join(F.broadcast(latest), deadline < F.col("_latest")).select("incident_id", "arrived_at")
