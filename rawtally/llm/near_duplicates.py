@@ -179,16 +179,32 @@ def _size_class(n: Column) -> Column:
     return F.floor(F.log(F.greatest(n, F.lit(1.0))) / np.log(1.1))
 
 
-def _open_pairs(texts: DataFrame, percent: int) -> DataFrame:
-    """Pairs `a, b` of different components that may be linked; `texts` has `id, component, n, shared, shingles`."""
+def _leading_posts(texts: DataFrame, percent: int) -> DataFrame:
+    """Rarest shared shingles of each text, enough for linked texts to meet in one; `texts` has `id, component, n, shared, shingles`.
+
+    `left` counts the text's shared shingles from this one on; `weight` is higher for texts that share more with others.
+    """
     rows = stored(texts.mapInArrow(_one_row_each, "id long, component long, n long, shingle long"), "open-shingles")
     # Shingles of one component only are common to no pair in question.
     known = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     ranked = rows.join(known.select("shingle", "texts"), "shingle").groupBy("id", "component", "n").agg(F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("ranked"))
     # Linked texts share `percent` of n shingles or more, so the first common one leaves as many from it on.
     leading = F.size("ranked") - F.ceil(F.col("n") * percent / 100) + 1
-    posts = ranked.where(leading > 0).select("id", "component", "n", F.size("ranked").alias("size"), F.posexplode(F.slice("ranked", F.lit(1), leading.cast("int"))))
-    posts = stored(posts.select("id", "component", "n", F.col("col.shingle").alias("shingle"), (F.col("size") - F.col("pos")).alias("left")), "leading-shingles")
+    weight = F.aggregate("ranked", F.lit(0).cast("long"), lambda total, e: total + e["texts"])
+    first = F.posexplode(F.slice("ranked", F.lit(1), leading.cast("int")))
+    posts = ranked.where(leading > 0).select("id", "component", "n", weight.alias("weight"), F.size("ranked").alias("size"), first)
+    return stored(posts.select("id", "component", "n", "weight", F.col("col.shingle").alias("shingle"), (F.col("size") - F.col("pos")).alias("left")), "leading-shingles")
+
+
+def _hub_pairs(posts: DataFrame) -> DataFrame:
+    """Pairs `a, b` of each text and the heaviest one that has a leading shingle in common with it, if components differ."""
+    hubs = posts.groupBy("shingle").agg(F.max(F.struct("weight", "id", "component")).alias("hub"))
+    met = posts.join(hubs, "shingle").where(F.col("component") != F.col("hub.component"))
+    return met.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
+
+
+def _open_pairs(posts: DataFrame, percent: int) -> DataFrame:
+    """Pairs `a, b` of different components that may be linked, from their leading posts."""
     by_group = posts.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("members"))
     mains = by_group.groupBy("shingle").agg(F.max(F.struct("members", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts"))
     # With c common of n and m shingles, c / (n + m - c) >= p means c >= (n + m) * p / (1 + p).
@@ -243,7 +259,14 @@ def near_duplicate_groups(docs: DataFrame, length: int = 5, percent: int = 80) -
     posted = known.select("id", "component", F.explode("lists").alias("list"))
     split = posted.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     texts = known.drop("lists").join(posted.join(split, "list").select("id").distinct(), "id").join(sets.select("id", "shingles"), "id")
-    rest = stored(_open_pairs(texts, percent), "open-pairs")
+    leading = _leading_posts(texts, percent)
+    # Most texts of a group are linked with its heaviest one, and need no comparison with each other then.
+    near = stored(_confirmed(_hub_pairs(leading), sets, percent, 0), "open-links")
+    if not near.isEmpty():
+        links = stored(links.union(near), "more-links")
+        found = link_components(links).select(F.col("node").alias("id"), "component")
+        leading = stored(leading.drop("component").join(found, "id", "left").withColumn("component", F.coalesce("component", "id")), "leading-shingles")
+    rest = stored(_open_pairs(leading, percent), "open-pairs")
     if not rest.isEmpty():
         found = link_components(links.union(_confirmed(rest, sets, percent, 0))).select(F.col("node").alias("id"), "component")
 
