@@ -3,8 +3,10 @@
 A landing folder receives one file per delivered source file, holding that
 file's rows with the landing columns (`path, offset, line, ingested_at`).
 Spark's file stream source picks up new files in arrival (modification
-time) order, a bounded number per micro-batch.  Each job reuses the batch
-analysis on the streaming DataFrame, so both paths apply the same rules.
+time) order.  A micro-batch takes up to `BATCH_SIZE` bytes of them, or `max_files` files
+where a caller sets that, so many small files cost no more micro-batches than a few
+large ones.  Each job reuses the batch analysis on the streaming DataFrame, so both
+paths apply the same rules.
 
 Progress and aggregation state live in the checkpoint folder, so a stopped
 job restarted with the same folder continues where it stopped: every file
@@ -33,6 +35,9 @@ from rawtally.functions import jtrim
 
 LANDING_SCHEMA = "path string, offset bigint, line string, ingested_at timestamp_ntz"
 
+#: Bytes that a micro-batch reads at most, unless a single file is larger.
+BATCH_SIZE = 128 * 1024**2
+
 #: The key columns of each running table, by the job that keeps it.
 TABLE_KEYS = {
     "stream_incident_count_by_state": ["state"],
@@ -46,11 +51,12 @@ TABLE_KEYS = {
 }
 
 
-def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 8) -> DataFrame:
+def landing_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Landing rows from files as they arrive in `folder` (any depth)."""
+    limit = ("maxBytesPerTrigger", BATCH_SIZE) if max_files is None else ("maxFilesPerTrigger", max_files)
     return (
         spark.readStream.schema(LANDING_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option(*limit)
         .option("recursiveFileLookup", "true")
         .parquet(folder)
     )
@@ -119,7 +125,7 @@ def dated_incidents(lines: DataFrame, max_lateness_days: int = 30) -> DataFrame:
 
 
 def stream_daily_fatalities_with_lateness(
-    spark, landing, output, late_output, checkpoint, trigger="available", max_files=8, max_lateness_days=30
+    spark, landing, output, late_output, checkpoint, trigger="available", max_files=None, max_lateness_days=30
 ):
     """Daily killed counts per state from on-time lines; lines later than the
     limit go to a side table instead.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -37,3 +38,17 @@ def test_only_the_first_arrival_of_an_incident_is_passed_on(spark):
         jobs.stream_incident_dedup(spark, f"{base}/in", f"{base}/out", f"{base}/state")
     found = jobs.read_running_table(spark, "stream_incident_dedup", f"{base}/out")
     assert rows_of(found) == [(7, "file-0", 0, days[0]), (8, "file-0", 4, days[0]), (9, "file-1", 4, days[1])]
+
+
+@pytest.mark.parametrize(
+    "job,folders",
+    [
+        ("stream_daily_fatalities_with_lateness", ["in", "out", "late"]),
+    ],
+)
+def test_many_small_files_need_one_micro_batch(spark, job, folders):
+    base = work_dir(spark, "small-files")
+    landing(spark, [f"{n},a" for n in range(12)], "file", datetime(2020, 1, 1)).coalesce(1).write.option("maxRecordsPerFile", 1).parquet(f"{base}/in")
+    getattr(jobs, job)(spark, *[f"{base}/{folder}" for folder in folders], f"{base}/state")
+    assert len(spark.read.parquet(f"{base}/in").inputFiles()) == 12
+    assert [path.name for path in Path(base.removeprefix("file:"), "out", "changes").iterdir()] == ["0"]
