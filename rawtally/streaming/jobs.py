@@ -89,7 +89,7 @@ def read_running_table(spark: SparkSession, job: str, output: str) -> DataFrame:
     return read_table(spark, output, TABLE_KEYS[job], "first" if job == "stream_incident_dedup" else "last")
 
 
-def stream_incident_count_by_state(spark, landing, output, checkpoint, trigger="available", max_files=8):
+def stream_incident_count_by_state(spark, landing, output, checkpoint, trigger="available", max_files=None):
     """Running incident counts per state."""
     lines = landing_stream(spark, landing, max_files)
     q = _running_table(incidents.incident_count_by_state(lines), "stream_incident_count_by_state", output, checkpoint, trigger)
