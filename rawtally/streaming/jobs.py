@@ -154,7 +154,7 @@ def stream_daily_fatalities_with_lateness(
     return q1, q2
 
 
-def stream_incident_dedup(spark, landing, output, checkpoint, trigger="available", max_files=8):
+def stream_incident_dedup(spark, landing, output, checkpoint, trigger="available", max_files=None):
     """Pass on only the first arriving record of each incident id.
 
     State keeps each id's earliest record: by micro-batch, then ingested_at (NULL

@@ -45,6 +45,7 @@ def test_only_the_first_arrival_of_an_incident_is_passed_on(spark):
     [
         ("stream_daily_fatalities_with_lateness", ["in", "out", "late"]),
         ("stream_incident_count_by_state", ["in", "out"]),
+        ("stream_incident_dedup", ["in", "out"]),
     ],
 )
 def test_many_small_files_need_one_micro_batch(spark, job, folders):
