@@ -205,7 +205,7 @@ def stream_listing_latest_price(spark, landing, output, checkpoint, trigger="ava
     return q
 
 
-def stream_overdue_agency_reports(spark, landing, agency_landing, output, checkpoint, trigger="available", max_files=8):
+def stream_overdue_agency_reports(spark, landing, agency_landing, output, checkpoint, trigger="available", max_files=None):
     """Watch for incidents that no agency reports on, while both kinds of files land.
 
     One state row for each incident holds its first arrival and its first report.
