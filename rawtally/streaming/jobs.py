@@ -97,7 +97,7 @@ def stream_incident_count_by_state(spark, landing, output, checkpoint, trigger="
     return q
 
 
-def stream_weapon_count_by_state(spark, landing, output, checkpoint, trigger="available", max_files=8):
+def stream_weapon_count_by_state(spark, landing, output, checkpoint, trigger="available", max_files=None):
     lines = landing_stream(spark, landing, max_files)
     q = _running_table(incidents.weapon_count_by_state(lines), "stream_weapon_count_by_state", output, checkpoint, trigger)
     _finish([q], trigger)
