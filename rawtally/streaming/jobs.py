@@ -104,7 +104,7 @@ def stream_weapon_count_by_state(spark, landing, output, checkpoint, trigger="av
     return q
 
 
-def stream_word_count(spark, landing, output, checkpoint, trigger="available", max_files=8):
+def stream_word_count(spark, landing, output, checkpoint, trigger="available", max_files=None):
     lines = landing_stream(spark, landing, max_files)
     q = _running_table(text.word_count(lines), "stream_word_count", output, checkpoint, trigger)
     _finish([q], trigger)
