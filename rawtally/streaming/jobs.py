@@ -169,7 +169,7 @@ def stream_incident_dedup(spark, landing, output, checkpoint, trigger="available
     return q
 
 
-def stream_weather_month_maxima(spark, landing, output, quarantine, checkpoint, trigger="available", max_files=8):
+def stream_weather_month_maxima(spark, landing, output, quarantine, checkpoint, trigger="available", max_files=None):
     """Running month maxima over 'ok' weather lines; other lines go to a
     quarantine table instead of stopping the stream."""
     parsed = weather_status(landing_stream(spark, landing, max_files))
