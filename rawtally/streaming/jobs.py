@@ -189,7 +189,7 @@ def stream_weather_month_maxima(spark, landing, output, quarantine, checkpoint,
     return q1, q2
 
 
-def stream_listing_latest_price(spark, landing, output, checkpoint, trigger="available", max_files=8):
+def stream_listing_latest_price(spark, landing, output, checkpoint, trigger="available", max_files=None):
     """Upsert each listing's latest snapshot as snapshot files arrive.
 
     The state store keeps the newest record per listing; each micro-batch

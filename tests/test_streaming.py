@@ -50,6 +50,7 @@ def test_only_the_first_arrival_of_an_incident_is_passed_on(spark):
         ("stream_weapon_count_by_state", ["in", "out"]),
         ("stream_word_count", ["in", "out"]),
         ("stream_weather_month_maxima", ["in", "out", "quarantine"]),
+        ("stream_listing_latest_price", ["in", "out"]),
     ],
 )
 def test_many_small_files_need_one_micro_batch(spark, job, folders):
