@@ -1,7 +1,7 @@
 """Streaming versions of the analyses, kept current as landing files arrive.
 
-A landing folder receives one file per delivered source file, holding that
-file's rows with the landing columns (`path, offset, line, ingested_at`).
+A landing folder receives Parquet files that hold the lines of delivered source
+files, one or several, with the landing columns (`path, offset, line, ingested_at`).
 Spark's file stream source picks up new files in arrival (modification
 time) order.  A micro-batch takes up to `BATCH_SIZE` bytes of them, or `max_files` files
 where a caller sets that, so many small files cost no more micro-batches than a few
